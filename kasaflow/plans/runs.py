@@ -16,6 +16,10 @@ from kasaflow.operators import normalize as N
 from kasaflow.operators import quality as Q
 from kasaflow.operators import reports as R
 from kasaflow.operators import sketches as S
+from kasaflow.operators import workbook as W
+from kasaflow.plans.marts import refresh_marts as refresh_marts_job
+from kasaflow.plans.normalize import normalize as normalize_job
+from kasaflow.session import fresh_dir
 from kasaflow.sources.tables import read_staging, table_path
 
 DEFAULT_GENDER = "F"
@@ -219,3 +223,58 @@ def shared_salesman_names(spark, folder):
 def purchases_vs_sale_items(spark, folder, run_ts=None):
     t = staging(spark, folder)
     return R.purchases_vs_sale_items(M.build_purchases(t, run_ts), N.build_model(t))
+
+
+# ------------------------------------------------------------ workbook folder
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table of incoming workbook files."""
+    return spark.read.parquet(table_path(folder, "workbook_files"))
+
+
+def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table of decoded workbook rows."""
+    return spark.read.parquet(table_path(folder, "workbook_rows"))
+
+
+def workbook_scan(spark, folder):
+    return W.workbook_scan(workbook_files(spark, folder), workbook_rows(spark, folder))
+
+
+def missing_to_null(spark, folder):
+    return W.workbook_missing_to_null(workbook_scan(spark, folder))
+
+
+def required_columns(spark, folder):
+    return W.required_columns(workbook_files(spark, folder))
+
+
+def workbook_header_variants(spark, folder):
+    return W.workbook_header_variants(workbook_files(spark, folder))
+
+
+def coerce_lenient(spark, folder):
+    files = workbook_files(spark, folder)
+    return W.coerce_lenient(W.classify_rows(files, workbook_rows(spark, folder)))
+
+
+def require_rows(spark, folder):
+    n = W.require_rows(coerce_lenient(spark, folder))
+    return spark.createDataFrame([(n,)], "valid_rows bigint")
+
+
+def workbook_rejects(spark, folder):
+    files = workbook_files(spark, folder)
+    return W.workbook_rejects(files, W.classify_rows(files, workbook_rows(spark, folder)))
+
+
+# ------------------------------------------------------------ jobs into a fresh warehouse
+
+def normalize(spark, folder):
+    """Normalises the folder's staging into a new warehouse folder."""
+    return normalize_job(staging(spark, folder), fresh_dir(spark, "normalize"))
+
+
+def refresh_marts(spark, folder, run_ts=None):
+    """Rebuilds purchases and marts of the folder's staging in a new warehouse folder."""
+    return refresh_marts_job(staging(spark, folder), fresh_dir(spark, "marts"), run_ts)

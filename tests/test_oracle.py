@@ -10,6 +10,7 @@ from kasaflow.operators import marts as M
 from kasaflow.operators import normalize as N
 from kasaflow.operators import quality as Q
 from kasaflow.operators import reports as R
+from kasaflow.operators import workbook as W
 from kasaflow.plans import runs
 
 # (query function, reference SQL, columns left out of the comparison)
@@ -73,3 +74,23 @@ def con(sf001):
 def test_matches_reference_sql(spark, sf001, con, name):
     fn, sql, drop = CASES[name]
     assert_same(fn(spark, sf001), con, sql, drop=drop)
+
+
+WORKBOOK_CASES = {
+    "workbook_scan": (runs.workbook_scan, W.WORKBOOK_SCAN_SQL, ()),
+    "missing_to_null": (runs.missing_to_null, W.MISSING_TO_NULL_SQL, ()),
+    "required_columns": (runs.required_columns, W.REQUIRED_COLUMNS_SQL, ()),
+    "workbook_header_variants": (runs.workbook_header_variants, W.WORKBOOK_HEADER_VARIANTS_SQL,
+                                 ()),
+    "coerce_lenient": (runs.coerce_lenient, W.COERCE_LENIENT_SQL, ()),
+    "require_rows": (runs.require_rows, W.REQUIRE_ROWS_SQL, ()),
+    "workbook_rejects": (runs.workbook_rejects, W.WORKBOOK_REJECTS_SQL, ()),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WORKBOOK_CASES))
+def test_workbook_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    fn, sql, drop = WORKBOOK_CASES[name]
+    assert_same(fn(spark, folder), duck(folder), sql, drop=drop)
