@@ -31,10 +31,11 @@ def read_if_exists(spark: SparkSession, folder: str, name: str) -> DataFrame | N
 
 def conform_staging(df: DataFrame) -> DataFrame:
     """The 26 staging columns by name, in staging order and types."""
+    present = {c.lower(): c for c in df.columns}
     cols = []
     for c in STAGING_COLUMNS:
-        if c in df.columns:
-            cols.append(F.col(c).cast(STAGING_TYPES[c]).alias(c))
+        if c in present:
+            cols.append(F.col(f"`{present[c]}`").cast(STAGING_TYPES[c]).alias(c))
         else:
             cols.append(F.lit(None).cast(STAGING_TYPES[c]).alias(c))
     return df.select(*cols)
