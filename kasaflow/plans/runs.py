@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kasaflow.operators import marts as M
+from kasaflow.operators import modeling as ML
 from kasaflow.operators import normalize as N
 from kasaflow.operators import quality as Q
 from kasaflow.operators import reports as R
@@ -278,3 +279,21 @@ def normalize(spark, folder):
 def refresh_marts(spark, folder, run_ts=None):
     """Rebuilds purchases and marts of the folder's staging in a new warehouse folder."""
     return refresh_marts_job(staging(spark, folder), fresh_dir(spark, "marts"), run_ts)
+
+
+# ------------------------------------------------------------ models
+
+def client_segments(spark, folder):
+    return ML.client_segments(staging(spark, folder))
+
+
+def store_location_clusters(spark, folder):
+    return ML.store_location_clusters(staging(spark, folder))
+
+
+def gender_inference(spark, folder):
+    return ML.gender_inference(staging(spark, folder))
+
+
+def daily_amount_forecast(spark, folder):
+    return ML.daily_amount_forecast(staging(spark, folder))
