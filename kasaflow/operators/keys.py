@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from kasaflow.session import materialize
 
 # Largest row count of a side that may be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+# Prefix of the stand-in keys given to NULL join keys (see spread_null_key).
+_NULL_KEY_PREFIX = "\u0000null:"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -91,6 +94,25 @@ def first_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str],
     return df.groupBy(*keys).agg(best).select(*out)
 
 
+def spread_null_key(key: str, salt_columns: Sequence[str]) -> Column:
+    """``key`` with NULLs replaced by distinct keys that match nothing.
+
+    In a shuffle join every NULL key hashes to the same reducer, so lines
+    without a key (a few percent of a huge table) would all land in one
+    task.  A left join on this column instead spreads them by a hash of
+    ``salt_columns``; the stand-ins start with a NUL character, which no
+    stored key starts with (lookups filter such keys out, see
+    :func:`without_spread_keys`).
+    """
+    salt = F.xxhash64(*[F.col(c) for c in salt_columns]).cast("string")
+    return F.coalesce(F.col(key), F.concat(F.lit(_NULL_KEY_PREFIX), salt))
+
+
+def without_spread_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows of a lookup whose key cannot collide with a spread NULL key."""
+    return df.where(~F.col(key).startswith(_NULL_KEY_PREFIX))
+
+
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   null_safe: bool = False) -> Column:
     """Join condition ``left.k = right.k`` for every key, optionally NULL-safe."""

@@ -20,7 +20,9 @@ from kasaflow.operators.keys import (
     broadcast_if_small,
     first_per_key,
     insert_if_absent,
+    spread_null_key,
     stored_max,
+    without_spread_keys,
 )
 
 
@@ -300,18 +302,25 @@ def line_lookups(staging: DataFrame, model: Model) -> DataFrame:
     """Every staging line with the ids of all its lookups (NULL: no match).
 
     Salespeople fan out: a name stored for several stores gives one row per
-    store; a line without a match keeps one row with a NULL id.
+    store; a line without a match keeps one row with a NULL id.  NULL keys
+    of the lookups that may be too large to broadcast are spread (see
+    :func:`spread_null_key`) so they do not all meet in one task.
     """
     br = broadcast_if_small(model["branches"].select("branch_nr", "branch_id"))
     bd = broadcast_if_small(model["brands"].where(F.col("brand_code").isNotNull())
                             .select("brand_code", "brand_id"))
     ca = _category_lookup(model["categories"])
-    cl = broadcast_if_small(model["clients"].select("client_code", "client_id"))
+    cl = broadcast_if_small(without_spread_keys(
+        model["clients"].select("client_code", "client_id"), "client_code"))
     sm = broadcast_if_small(model["salesmen"].select("salesman_name", "salesman_id"))
-    it = broadcast_if_small(model["items"].select("item_code", "item_id"))
-    sa = model["sales"].select("fisheno", "date", "sale_id")
-    t = staging.select("id", "branchnr", "brandcode", *CATEGORY_LEVELS, "clientcode", "salesman",
-                       "ficheno", "date_", "itemcode")
+    it = broadcast_if_small(without_spread_keys(
+        model["items"].select("item_code", "item_id"), "item_code"))
+    sa = without_spread_keys(model["sales"].select("fisheno", "date", "sale_id"), "fisheno")
+    salt = ["id", "itemcode", "date_"]
+    t = staging.select("id", "branchnr", "brandcode", *CATEGORY_LEVELS,
+                       spread_null_key("clientcode", salt).alias("clientcode"), "salesman",
+                       spread_null_key("ficheno", salt).alias("ficheno"), "date_",
+                       spread_null_key("itemcode", ["id", "ficheno", "date_"]).alias("itemcode"))
     t = t.join(br, t["branchnr"] == br["branch_nr"], "left")
     t = t.join(bd, t["brandcode"] == bd["brand_code"], "left")
     t = t.join(ca, category_match(t, ca), "left")
