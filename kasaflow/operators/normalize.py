@@ -59,10 +59,19 @@ def store_conflicts(candidates: DataFrame, stored: DataFrame | None = None) -> D
     return tuples.groupBy("branch_nr").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
 
 
-def build_branches(staging: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """One row per store number; fails on conflicting variants of a number."""
+def build_branches(staging: DataFrame, stored: DataFrame | None = None,
+                   fail_on_conflict: bool = True) -> DataFrame:
+    """One row per store number; fails on conflicting variants of a number.
+
+    With ``fail_on_conflict=False`` (for audits that must run on conflicting
+    data) each number keeps its lowest tuple instead; ids are the same
+    either way, since they follow the store number alone.
+    """
     cand = branch_candidates(staging)
-    require_empty(store_conflicts(cand, stored), "conflicting store variants")
+    if fail_on_conflict:
+        require_empty(store_conflicts(cand, stored), "conflicting store variants")
+    else:
+        cand = first_per_key(cand, ["branch_nr"], [], BRANCH_COLUMNS[1:])
     new = insert_if_absent(cand, stored, ["branch_nr"])
     return _number(new, stored, "branch_id", ["branch_nr"], BRANCH_COLUMNS)
 

@@ -162,7 +162,7 @@ def staging_key_conflicts(staging: DataFrame, model: N.Model | None = None) -> D
     """Natural keys whose candidate lines disagree on a value kept only once."""
     if model is None:
         model = {}
-        model["branches"] = N.build_branches(staging)
+        model["branches"] = N.build_branches(staging, fail_on_conflict=False)
         model["clients"] = N.build_clients(staging)
         model["brands"] = N.build_brands(staging)
         model["categories"] = N.build_categories(staging)
@@ -249,3 +249,47 @@ for _f in STAGING.fields:
         f"{_blank} AS blank_count, {_ph} AS placeholder_count, {_zero} AS zero_count, "
         f"count(DISTINCT {_n}) AS distinct_count FROM temp_data")
 DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_PROFILE_PARTS)
+
+STAGING_KEY_CONFLICTS_SQL = N.MODEL_CTES_SQL.replace(
+    "SELECT DISTINCT branchnr AS branch_nr", "SELECT DISTINCT ON (branchnr) branchnr AS branch_nr"
+) + """
+, branch_c AS (
+  SELECT DISTINCT branchnr AS k, branch, city, region, nullif(latitude, 0) AS la,
+         nullif(longitude, 0) AS lo
+  FROM temp_data
+  WHERE branchnr IS NOT NULL AND branch IS NOT NULL AND city IS NOT NULL AND region IS NOT NULL),
+client_c AS (
+  SELECT DISTINCT clientcode AS k, clientname, rtrim(nullif(gender, '')) AS g FROM temp_data
+  WHERE clientcode IS NOT NULL AND clientname IS NOT NULL),
+brand_c AS (
+  SELECT DISTINCT nullif(brandcode, '') AS k, nullif(brand, '') AS n FROM temp_data
+  WHERE brandcode IS NOT NULL AND brand IS NOT NULL AND nullif(brandcode, '') IS NOT NULL),
+item_c AS (
+  SELECT DISTINCT t.itemcode AS k, t.itemname, b.brand_id, c.category_id, t.price
+  FROM temp_data t JOIN brands b ON t.brandcode = b.brand_code
+  JOIN categories c ON t.category_name1 = c.category_name1
+    AND t.category_name2 IS NOT DISTINCT FROM c.category_name2
+    AND t.category_name3 IS NOT DISTINCT FROM c.category_name3
+  WHERE t.itemcode IS NOT NULL AND t.itemname IS NOT NULL AND t.price IS NOT NULL),
+sale_c AS (
+  SELECT DISTINCT t.ficheno, t.date_, cl.client_id, s.salesman_id,
+         nullif(t.startdate, TIMESTAMP '1970-01-01 00:00:00') AS sd,
+         nullif(t.enddate, TIMESTAMP '1970-01-01 00:00:00') AS ed
+  FROM temp_data t JOIN clients cl ON t.clientcode = cl.client_code
+  JOIN salesmen s ON t.salesman = s.salesman_name
+  WHERE t.ficheno IS NOT NULL AND t.date_ IS NOT NULL)
+SELECT 'branch' AS kind, CAST(k AS VARCHAR) AS key_value, count(*) AS variants FROM branch_c
+GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT 'client', k, count(*) FROM client_c GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT 'brand', k, count(*) FROM brand_c GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT 'item', k, count(*) FROM item_c GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT 'sale', ficheno || ' ' || strftime(date_, '%Y-%m-%d %H:%M:%S')
+         || CASE WHEN microsecond(date_) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(microsecond(date_) % 1000000 AS VARCHAR), 6, '0') END,
+       count(*)
+FROM sale_c GROUP BY ficheno, date_ HAVING count(*) > 1
+"""

@@ -48,6 +48,7 @@ CASES = {
     "id_collisions": (runs.id_collisions, Q.ID_COLLISIONS_SQL, ()),
     "item_price_variants": (runs.item_price_variants, Q.ITEM_PRICE_VARIANTS_SQL, ()),
     "late_lines": (runs.late_lines, Q.LATE_LINES_SQL, ()),
+    "staging_key_conflicts": (runs.staging_key_conflicts, Q.STAGING_KEY_CONFLICTS_SQL, ()),
     "unmatched_lines": (runs.unmatched_lines, R.UNMATCHED_LINES_SQL, ()),
     "receipt_totals": (runs.receipt_totals, R.RECEIPT_TOTALS_SQL, ()),
     "daily_branch_sales": (runs.daily_branch_sales, R.DAILY_BRANCH_SALES_SQL, ()),
@@ -88,6 +89,23 @@ WORKBOOK_CASES = {
 }
 
 
+# Queries that do not need the store table to be conflict-free, checked on
+# the odd tables (NULLs, repeated rows and keys, conflicting stores) too.
+ODD_CASES = {n: CASES[n] for n in [
+    "coerce_strict", "purchase_rejects", "client_code_merges", "build_purchases",
+    "date_purchases", "date_purchases_by_gender", "revenue_by_gender", "undefined_average_days",
+    "build_clients", "build_brands", "build_categories", "build_items", "clean_line_values",
+    "data_quality_profile", "duplicate_lines", "id_collisions", "item_price_variants",
+    "late_lines", "staging_key_conflicts", "gender_length_violations"]}
+
+
+@pytest.mark.parametrize("name", sorted(ODD_CASES))
+def test_odd_tables_match_reference_sql(spark, name):
+    folder = data_dir("odd")
+    fn, sql, drop = ODD_CASES[name]
+    assert_same(fn(spark, folder), duck(folder), sql, drop=drop)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(WORKBOOK_CASES))
 def test_workbook_matches_reference_sql(spark, name, scale):
