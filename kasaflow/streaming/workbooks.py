@@ -18,6 +18,7 @@ from kasaflow.operators import workbook as W
 from kasaflow.operators.keys import broadcast_if_small, first_per_key
 from kasaflow.session import materialize, path_exists
 from kasaflow.sources.tables import conform_staging
+from kasaflow.sources.workbooks import decode_records, split_decoded
 
 FILE_EVENT = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -27,6 +28,14 @@ FILE_EVENT = T.StructType([
     T.StructField("n_bytes", T.LongType()),
 ])
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 
 def file_events_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,3 +87,25 @@ def start_workbook_ingest(arrivals: DataFrame, rows: DataFrame, staging_out: str
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All batch outputs below ``folder`` without the ``batch_id`` column."""
     return spark.read.parquet(folder).drop("batch_id")
+
+
+def start_folder_ingest(spark: SparkSession, folder: str, staging_out: str, rejects_out: str,
+                        ledger: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Ingests ``.xlsx`` files as they land in ``folder``, each file once.
+
+    The stream source remembers which files it has read; every batch is
+    decoded on the executors and ingested as in :func:`ingest_batch`.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+              .option("pathGlobFilter", "*.xlsx")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        files, rows = split_decoded(materialize(decode_records(batch), "workbooks"))
+        ingest_batch(files, rows, batch_id, staging_out, rejects_out, ledger)
+
+    return (reader.load(folder).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(process).trigger(**(trigger or {"availableNow": True})).start())
