@@ -64,3 +64,17 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "ove
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no row (stops at the first row found)."""
     return df.isEmpty()
+
+
+def create_tables(spark: SparkSession, warehouse: str, schemas: dict) -> list[str]:
+    """Creates each missing table of ``schemas`` (name to schema) as an empty table.
+
+    Returns the names created; existing tables are left as they are.
+    """
+    created = []
+    for name, schema in schemas.items():
+        path = table_path(warehouse, name)
+        if not path_exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+            created.append(name)
+    return created
