@@ -22,10 +22,14 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame,
                       parent_column: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row."""
+    """Distinct non-NULL references of ``child`` that have no parent row.
+
+    References are reduced to distinct values map-side before the anti-join,
+    so a large child table shuffles one row per referenced key per task.
+    """
     parent_column = parent_column or column
     p = parent.select(F.col(parent_column).alias("_kf_ref")).distinct()
-    c = child.where(F.col(column).isNotNull())
+    c = child.where(F.col(column).isNotNull()).select(column).distinct()
     return c.join(p, c[column] == p["_kf_ref"], "left_anti")
 
 

@@ -25,16 +25,27 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 _NULL_KEY_PREFIX = "\u0000null:"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def known_rows(df: DataFrame) -> int | None:
+    """The exact row count recorded when ``df`` was numbered, if any."""
+    return getattr(df, "_kf_rows", None)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
+                       rows_of: DataFrame | None = None) -> DataFrame:
     """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The count is cheap for the materialised dimension tables this is used on;
-    a larger side is left to a shuffle join (AQE may still re-plan it).
+    ``rows_of`` may name the table ``df`` was projected or filtered from;
+    when that table's exact size is known (see :func:`assign_dense_ids`) it
+    bounds ``df`` without running a job.  Otherwise the rows are counted,
+    stopping after ``max_rows + 1``.  A larger side is left to a shuffle
+    join (AQE may still re-plan it from runtime sizes).
     """
     spark = df.sparkSession
     if max_rows is None:
         max_rows = int(spark.conf.get("kasaflow.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
-    n = df.limit(max_rows + 1).count()
+    n = known_rows(rows_of) if rows_of is not None else known_rows(df)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -72,7 +83,9 @@ def assign_dense_ids(df: DataFrame, id_col: str, order: Sequence[str | Column],
                           F.col("_kf_pid") + 1)
     local = F.col("_kf_pos") - F.shiftleft(F.col("_kf_pid").cast("bigint"), 33)
     cols = [c for c in stored.columns if c not in ("_kf_pid", "_kf_pos")]
-    return stored.select((offset + local + 1).alias(id_col), *cols)
+    out = stored.select((offset + local + 1).alias(id_col), *cols)
+    out._kf_rows = running - int(start)
+    return out
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str],

@@ -20,6 +20,7 @@ from kasaflow.operators.keys import (
     broadcast_if_small,
     first_per_key,
     insert_if_absent,
+    known_rows,
     spread_null_key,
     stored_max,
     without_spread_keys,
@@ -31,8 +32,12 @@ def _number(new_rows: DataFrame, stored: DataFrame | None, id_col: str, order: l
     """Numbers ``new_rows`` after the stored maximum and returns the whole table."""
     numbered = assign_dense_ids(new_rows.select(*columns), id_col, order,
                                 start=stored_max(stored, id_col))
+    rows = known_rows(numbered)
     numbered = numbered.select(id_col, *columns)
-    return numbered if stored is None else stored.select(id_col, *columns).unionByName(numbered)
+    if stored is not None:
+        return stored.select(id_col, *columns).unionByName(numbered)
+    numbered._kf_rows = rows
+    return numbered
 
 
 # ---------------------------------------------------------------- branches
@@ -80,7 +85,7 @@ def build_branches(staging: DataFrame, stored: DataFrame | None = None,
 
 def salesman_candidates(staging: DataFrame, branches: DataFrame) -> DataFrame:
     """Distinct (name, store id) of lines whose store number is stored."""
-    b = broadcast_if_small(branches.select("branch_nr", "branch_id"))
+    b = broadcast_if_small(branches.select("branch_nr", "branch_id"), rows_of=branches)
     lines = staging.where(F.col("salesman").isNotNull()).select("salesman", "branchnr")
     return (lines.join(b, lines["branchnr"] == b["branch_nr"])
             .select(F.col("salesman").alias("salesman_name"), "branch_id").distinct())
@@ -187,7 +192,8 @@ def category_match(lines: DataFrame, categories: DataFrame):
 def _category_lookup(categories: DataFrame) -> DataFrame:
     return broadcast_if_small(categories.select(
         "category_id", F.col("category_name1").alias("c_name1"),
-        F.col("category_name2").alias("c_name2"), F.col("category_name3").alias("c_name3")))
+        F.col("category_name2").alias("c_name2"), F.col("category_name3").alias("c_name3")),
+        rows_of=categories)
 
 
 # ---------------------------------------------------------------- items
@@ -198,7 +204,7 @@ ITEM_VALUES = ["item_name", "brand_id", "category_id", "price"]
 def item_candidates(staging: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Lines with code, name and price that find their brand and category."""
     b = broadcast_if_small(brands.where(F.col("brand_code").isNotNull())
-                           .select("brand_code", "brand_id"))
+                           .select("brand_code", "brand_id"), rows_of=brands)
     c = _category_lookup(categories)
     lines = (staging.where(F.col("itemcode").isNotNull() & F.col("itemname").isNotNull()
                            & F.col("price").isNotNull())
@@ -231,11 +237,11 @@ def sale_candidates(staging: DataFrame, clients: DataFrame, salesmen: DataFrame,
     stores matches each of them (``fan_out``).  Without fan-out each name
     maps to its lowest id, which is the one any first-per-key choice keeps.
     """
-    cl = broadcast_if_small(clients.select("client_code", "client_id"))
+    cl = broadcast_if_small(clients.select("client_code", "client_id"), rows_of=clients)
     sm = salesmen.select("salesman_name", "salesman_id")
     if not fan_out:
         sm = sm.groupBy("salesman_name").agg(F.min("salesman_id").alias("salesman_id"))
-    sm = broadcast_if_small(sm)
+    sm = broadcast_if_small(sm, rows_of=salesmen)
     lines = (staging.where(F.col("ficheno").isNotNull() & F.col("date_").isNotNull())
              .select("id", "ficheno", "date_", "clientcode", "salesman", "startdate", "enddate"))
     joined = lines.join(cl, lines["clientcode"] == cl["client_code"])
@@ -262,7 +268,7 @@ SALE_ITEM_COLUMNS = ["sale_id", "item_id", "amount", "line_net_total", "line_net
 
 def sale_item_rows(staging: DataFrame, sales: DataFrame, items: DataFrame) -> DataFrame:
     """Lines that find their receipt and item and carry all three measures."""
-    it = broadcast_if_small(items.select("item_code", "item_id"))
+    it = broadcast_if_small(items.select("item_code", "item_id"), rows_of=items)
     s = sales.select("fisheno", "date", "sale_id")
     lines = (staging.where(F.col("amount").isNotNull() & F.col("linenettotal").isNotNull()
                            & F.col("linenet").isNotNull())
