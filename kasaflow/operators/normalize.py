@@ -468,3 +468,82 @@ FROM temp_data
 WHERE clientcode IS NOT NULL AND clientname IS NOT NULL
   AND length(rtrim(nullif(gender, ''))) > 1
 """
+
+
+# ---------------------------------------------------------------- single lookups
+
+def _line_lookup(staging: DataFrame, table: DataFrame, id_col: str, condition, columns) -> DataFrame:
+    t = staging.select("id", *columns)
+    lk = broadcast_if_small(table, rows_of=table)
+    return t.join(lk, condition(t, lk)).select("id", id_col)
+
+
+def join_branch(staging: DataFrame, branches: DataFrame) -> DataFrame:
+    """(line id, store id) of every line whose store number is stored."""
+    b = branches.select("branch_nr", "branch_id")
+    return _line_lookup(staging, b, "branch_id", lambda t, x: t["branchnr"] == x["branch_nr"],
+                        ["branchnr"])
+
+
+def join_brand(staging: DataFrame, brands: DataFrame) -> DataFrame:
+    """(line id, brand id) of every line whose raw brand code is stored."""
+    b = brands.where(F.col("brand_code").isNotNull()).select("brand_code", "brand_id")
+    return _line_lookup(staging, b, "brand_id", lambda t, x: t["brandcode"] == x["brand_code"],
+                        ["brandcode"])
+
+
+def join_category(staging: DataFrame, categories: DataFrame) -> DataFrame:
+    """(line id, category id): raw level 1 equal, levels 2 and 3 NULL-safe equal."""
+    c = categories.select("category_id", F.col("category_name1").alias("c_name1"),
+                          F.col("category_name2").alias("c_name2"),
+                          F.col("category_name3").alias("c_name3"))
+    return _line_lookup(staging, c, "category_id", category_match, CATEGORY_LEVELS)
+
+
+def join_client(staging: DataFrame, clients: DataFrame) -> DataFrame:
+    """(line id, client id) of every line whose client code text is stored."""
+    c = clients.select("client_code", "client_id")
+    return _line_lookup(staging, c, "client_id", lambda t, x: t["clientcode"] == x["client_code"],
+                        ["clientcode"])
+
+
+def join_salesman(staging: DataFrame, salesmen: DataFrame) -> DataFrame:
+    """(line id, salesman id) by name alone: one row per store holding the name."""
+    s = salesmen.select("salesman_name", "salesman_id")
+    return _line_lookup(staging, s, "salesman_id",
+                        lambda t, x: t["salesman"] == x["salesman_name"], ["salesman"])
+
+
+def join_sale(staging: DataFrame, sales: DataFrame) -> DataFrame:
+    """(line id, sale id) of every line whose (number, date) is a stored receipt."""
+    s = sales.select("fisheno", "date", "sale_id")
+    t = staging.select("id", "ficheno", "date_")
+    return t.join(s, (t["ficheno"] == s["fisheno"]) & (t["date_"] == s["date"])).select("id",
+                                                                                        "sale_id")
+
+
+def join_item(staging: DataFrame, items: DataFrame) -> DataFrame:
+    """(line id, item id) of every line whose item code is stored."""
+    i = items.select("item_code", "item_id")
+    return _line_lookup(staging, i, "item_id", lambda t, x: t["itemcode"] == x["item_code"],
+                        ["itemcode"])
+
+
+JOIN_BRANCH_SQL = MODEL_CTES_SQL + (
+    "SELECT t.id, b.branch_id FROM temp_data t JOIN branches b ON t.branchnr = b.branch_nr")
+JOIN_BRAND_SQL = MODEL_CTES_SQL + (
+    "SELECT t.id, b.brand_id FROM temp_data t JOIN brands b ON t.brandcode = b.brand_code")
+JOIN_CATEGORY_SQL = MODEL_CTES_SQL + """
+SELECT t.id, c.category_id FROM temp_data t JOIN categories c
+  ON t.category_name1 = c.category_name1
+ AND t.category_name2 IS NOT DISTINCT FROM c.category_name2
+ AND t.category_name3 IS NOT DISTINCT FROM c.category_name3
+"""
+JOIN_CLIENT_SQL = MODEL_CTES_SQL + (
+    "SELECT t.id, c.client_id FROM temp_data t JOIN clients c ON t.clientcode = c.client_code")
+JOIN_SALESMAN_SQL = MODEL_CTES_SQL + (
+    "SELECT t.id, s.salesman_id FROM temp_data t JOIN salesmen s ON t.salesman = s.salesman_name")
+JOIN_SALE_SQL = MODEL_CTES_SQL + (
+    "SELECT t.id, s.sale_id FROM temp_data t JOIN sales s ON t.ficheno = s.fisheno AND t.date_ = s.date")
+JOIN_ITEM_SQL = MODEL_CTES_SQL + (
+    "SELECT t.id, i.item_id FROM temp_data t JOIN items i ON t.itemcode = i.item_code")

@@ -10,6 +10,7 @@ the gender filter defaults to ``'F'``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kasaflow.operators import marts as M
 from kasaflow.operators import modeling as ML
@@ -19,9 +20,13 @@ from kasaflow.operators import reports as R
 from kasaflow.operators import sketches as S
 from kasaflow.operators import workbook as W
 from kasaflow.plans.marts import refresh_marts as refresh_marts_job
+from kasaflow.operators.keys import stored_max
+from kasaflow.plans.ingest import staged_batch
+from kasaflow.plans.normalize import integrity_report
 from kasaflow.plans.normalize import normalize as normalize_job
+from kasaflow.schemas import PURCHASES
 from kasaflow.session import fresh_dir
-from kasaflow.sources.tables import read_staging, table_path
+from kasaflow.sources.tables import append_by_name, create_tables, read_staging, table_path
 
 DEFAULT_GENDER = "F"
 
@@ -297,3 +302,76 @@ def gender_inference(spark, folder):
 
 def daily_amount_forecast(spark, folder):
     return ML.daily_amount_forecast(staging(spark, folder))
+
+
+# ------------------------------------------------------------ single operators
+
+def join_branch(spark, folder):
+    t = staging(spark, folder)
+    return N.join_branch(t, N.build_branches(t))
+
+
+def join_brand(spark, folder):
+    t = staging(spark, folder)
+    return N.join_brand(t, N.build_brands(t))
+
+
+def join_category_null_safe(spark, folder):
+    t = staging(spark, folder)
+    return N.join_category(t, N.build_categories(t))
+
+
+def join_client(spark, folder):
+    t = staging(spark, folder)
+    return N.join_client(t, N.build_clients(t))
+
+
+def join_salesman(spark, folder):
+    t = staging(spark, folder)
+    return N.join_salesman(t, N.build_salesmen(t, N.build_branches(t)))
+
+
+def join_sale(spark, folder):
+    t = staging(spark, folder)
+    m = N.build_model(t)
+    return N.join_sale(t, m["sales"])
+
+
+def join_item(spark, folder):
+    t = staging(spark, folder)
+    return N.join_item(t, N.build_items(t, N.build_brands(t), N.build_categories(t)))
+
+
+def check_unique(spark, folder):
+    """Duplicate unique keys of the normalised model (empty when it may be written)."""
+    return integrity_report(model(spark, folder))[0]
+
+
+def check_foreign_keys(spark, folder):
+    """Unresolved references of the normalised model (empty when it may be written)."""
+    return integrity_report(model(spark, folder))[1]
+
+
+def insert_if_absent(spark, folder):
+    """Customers of the workbook batch whose code is not yet stored, numbered after the stored ones."""
+    t = staging(spark, folder)
+    stored = N.build_clients(t)
+    batch = staged_batch(workbook_files(spark, folder), workbook_rows(spark, folder))
+    top = stored_max(stored, "client_id")
+    return N.build_clients(t.unionByName(batch), stored=stored).where(F.col("client_id") > top)
+
+
+def insert_select(spark, folder, run_ts=None):
+    """Purchases appended by name into a new purchases table whose id defaults to a UUID."""
+    path = table_path(fresh_dir(spark, "purchases"), "purchases")
+    create_tables(spark, path.rsplit("/", 1)[0], {"purchases": PURCHASES})
+    append_by_name(M.purchase_rows(staging(spark, folder), run_ts), path, PURCHASES,
+                   {"id": F.uuid()})
+    return spark.read.parquet(path)
+
+
+def full_refresh(spark, folder, run_ts=None):
+    """Refreshes the marts twice into one warehouse; the second run replaces the first."""
+    warehouse = fresh_dir(spark, "marts")
+    refresh_marts_job(staging(spark, folder), warehouse, run_ts)
+    return refresh_marts_job(staging(spark, folder), warehouse, run_ts)

@@ -78,3 +78,22 @@ def create_tables(spark: SparkSession, warehouse: str, schemas: dict) -> list[st
             spark.createDataFrame([], schema).write.parquet(path)
             created.append(name)
     return created
+
+
+def append_by_name(df: DataFrame, path: str, schema, defaults: dict | None = None) -> None:
+    """Appends ``df`` to the table at ``path`` by column name.
+
+    Columns of ``schema`` that ``df`` lacks take ``defaults[name]`` (a
+    column expression, such as a random UUID for an id) or NULL; columns
+    are cast to the table's types and written in the table's order.
+    """
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name in defaults:
+            cols.append(defaults[f.name].cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    df.select(*cols).write.mode("append").parquet(path)

@@ -58,6 +58,13 @@ CASES = {
     "top_items_by_quantity": (runs.top_items_by_quantity, R.TOP_ITEMS_BY_QUANTITY_SQL, ()),
     "shared_salesman_names": (runs.shared_salesman_names, R.SHARED_SALESMAN_NAMES_SQL, ()),
     "purchases_vs_sale_items": (runs.purchases_vs_sale_items, R.PURCHASES_VS_SALE_ITEMS_SQL, ()),
+    "join_branch": (runs.join_branch, N.JOIN_BRANCH_SQL, ()),
+    "join_brand": (runs.join_brand, N.JOIN_BRAND_SQL, ()),
+    "join_category_null_safe": (runs.join_category_null_safe, N.JOIN_CATEGORY_SQL, ()),
+    "join_client": (runs.join_client, N.JOIN_CLIENT_SQL, ()),
+    "join_salesman": (runs.join_salesman, N.JOIN_SALESMAN_SQL, ()),
+    "join_sale": (runs.join_sale, N.JOIN_SALE_SQL, ()),
+    "join_item": (runs.join_item, N.JOIN_ITEM_SQL, ()),
 }
 
 

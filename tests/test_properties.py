@@ -92,3 +92,23 @@ def test_mart_scan_is_pruned_and_filtered(spark):
 def test_late_lines_window_is_per_partition(spark):
     plan = _plan(Q.late_lines(runs.staging(spark, data_dir("sf0.001"))))
     assert "Window" in plan and "_kf_pid" in plan.split("Window", 1)[1].split("\n", 1)[0]
+
+
+def test_integrity_report_finds_damage(spark, staging):
+    from kasaflow.plans.normalize import check_model, integrity_report
+    from kasaflow.operators.checks import IntegrityError
+
+    model = N.build_model(staging)
+    dups, missing = integrity_report(model)
+    assert dups.count() == 0 and missing.count() == 0
+    damaged = dict(model)
+    damaged["sales"] = model["sales"].unionByName(model["sales"].limit(1))
+    top = model["items"].agg(F.max("item_id")).first()[0]
+    line = model["sale_items"].limit(1).withColumn("item_id", F.lit(top + 100).cast("bigint"))
+    damaged["sale_items"] = model["sale_items"].unionByName(line)
+    dups, missing = integrity_report(damaged)
+    assert [r["table_name"] for r in dups.collect()] == ["sales"]
+    assert [(r["table_name"], r["column_name"], r["reference"]) for r in missing.collect()] == [
+        ("sale_items", "item_id", top + 100)]
+    with pytest.raises(IntegrityError):
+        check_model(damaged)
