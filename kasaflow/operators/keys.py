@@ -74,7 +74,10 @@ def assign_dense_ids(df: DataFrame, id_col: str, order: Sequence[str | Column],
     counts = {r["_kf_pid"]: r["n"] for r in
               stored.groupBy("_kf_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return stored.drop("_kf_pid", "_kf_pos").withColumn(id_col, F.lit(None).cast("bigint"))
+        cols = [c for c in stored.columns if c not in ("_kf_pid", "_kf_pos")]
+        empty = stored.select(F.lit(None).cast("bigint").alias(id_col), *cols)
+        empty._kf_rows = 0
+        return empty
     offsets, running = [], int(start)
     for pid in range(max(counts) + 1):
         offsets.append(running)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kasaflow.operators import workbook as W
-from kasaflow.session import materialize
+from kasaflow.session import fresh_dir, materialize, scratch_scope
 from kasaflow.sources.tables import conform_staging, read_staging
 
 
@@ -28,12 +28,16 @@ def workbook_ingest(files: DataFrame, rows: DataFrame, staging_path: str,
     its status and row counts.  Files are matched by name only, so a re-sent
     copy under a new name is staged again.
     """
-    classified = materialize(W.classify_rows(files, rows), "classified")
-    lenient = W.coerce_lenient(classified)
-    W.require_rows(lenient)
-    W.workbook_rejects(files, classified).write.mode("overwrite").parquet(rejects_path)
-    append_to_staging(lenient, staging_path)
-    return W.ingest_summary(files, classified)
+    spark = files.sparkSession
+    summary_path = fresh_dir(spark, "ingest_summary")
+    with scratch_scope(spark):
+        classified = materialize(W.classify_rows(files, rows), "classified")
+        lenient = W.coerce_lenient(classified)
+        W.require_rows(lenient)
+        W.workbook_rejects(files, classified).write.mode("overwrite").parquet(rejects_path)
+        append_to_staging(lenient, staging_path)
+        W.ingest_summary(files, classified).write.parquet(summary_path)
+    return spark.read.parquet(summary_path)
 
 
 def load_if_empty(files: DataFrame, rows: DataFrame, staging_path: str,

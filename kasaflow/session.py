@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,19 +48,49 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders written by materialize() inside an open scratch_scope, innermost last.
+_SCOPES: list[list[str]] = []
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
     Cuts the lineage so later passes see exactly the same rows (needed where
     a plan holds sampled range bounds or partition-dependent ids) and so a
     lost executor recomputes from stored files rather than from the start.
+    Inside :func:`scratch_scope` the folder is removed when the scope ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes the intermediate tables this block stored once it ends.
+
+    Use around a job whose results are written elsewhere; DataFrames read
+    from those intermediates must not be used after the block.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield made
+    finally:
+        _SCOPES.pop()
+        for path in made:
+            _delete(spark, path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

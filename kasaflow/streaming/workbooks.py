@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kasaflow.operators import workbook as W
 from kasaflow.operators.keys import broadcast_if_small, first_per_key
-from kasaflow.session import materialize, path_exists
+from kasaflow.session import materialize, path_exists, scratch_scope
 from kasaflow.sources.tables import conform_staging
 from kasaflow.sources.workbooks import decode_records, split_decoded
 
@@ -62,15 +62,18 @@ def ingest_batch(files: DataFrame, rows: DataFrame, batch_id: int, staging_out:
     seen = _processed_before(spark, ledger, batch_id)
     if seen is not None:
         events = events.join(broadcast_if_small(seen), "file_name", "left_anti")
-    events = materialize(events.select("file_name", "received_at", "sheet_name", "header",
-                                       "n_bytes"), "arrivals")
-    batch_rows = rows.join(broadcast_if_small(events.select("file_name")), "file_name", "left_semi")
-    classified = materialize(W.classify_rows(events, batch_rows), "classified")
-    part = f"batch_id={batch_id}"
-    conform_staging(W.coerce_lenient(classified)).write.mode("overwrite").parquet(
-        f"{staging_out}/{part}")
-    W.workbook_rejects(events, classified).write.mode("overwrite").parquet(f"{rejects_out}/{part}")
-    W.ingest_summary(events, classified).write.mode("overwrite").parquet(f"{ledger}/{part}")
+    with scratch_scope(spark):
+        events = materialize(events.select("file_name", "received_at", "sheet_name", "header",
+                                           "n_bytes"), "arrivals")
+        batch_rows = rows.join(broadcast_if_small(events.select("file_name")), "file_name",
+                               "left_semi")
+        classified = materialize(W.classify_rows(events, batch_rows), "classified")
+        part = f"batch_id={batch_id}"
+        conform_staging(W.coerce_lenient(classified)).write.mode("overwrite").parquet(
+            f"{staging_out}/{part}")
+        W.workbook_rejects(events, classified).write.mode("overwrite").parquet(
+            f"{rejects_out}/{part}")
+        W.ingest_summary(events, classified).write.mode("overwrite").parquet(f"{ledger}/{part}")
 
 
 def start_workbook_ingest(arrivals: DataFrame, rows: DataFrame, staging_out: str,
@@ -104,8 +107,9 @@ def start_folder_ingest(spark: SparkSession, folder: str, staging_out: str, reje
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files, rows = split_decoded(materialize(decode_records(batch), "workbooks"))
-        ingest_batch(files, rows, batch_id, staging_out, rejects_out, ledger)
+        with scratch_scope(batch.sparkSession):
+            files, rows = split_decoded(materialize(decode_records(batch), "workbooks"))
+            ingest_batch(files, rows, batch_id, staging_out, rejects_out, ledger)
 
     return (reader.load(folder).writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(process).trigger(**(trigger or {"availableNow": True})).start())
