@@ -18,7 +18,8 @@ def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse:
     1. Classify the folder's rows; fail before writing when none is valid.
     2. Write the rejected rows and append the valid ones to staging.
     3. Normalise the new staging into the eight tables (checks first).
-    4. Replace purchases and both daily marts.
+    4. Replace purchases and both daily marts, recording the lines the
+       purchases build skips in ``purchase_rejects``.
 
     Returns one row per written table with its row count.  Running it again
     with the same folder appends the batch again.
@@ -27,7 +28,7 @@ def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse:
     workbook_ingest(files, rows, staging_path, table_path(warehouse, "rejected_rows"))
     staging = read_staging(spark, staging_path)
     normalize(staging, warehouse)
-    refresh_marts(staging, warehouse, run_ts)
+    refresh_marts(staging, warehouse, run_ts, table_path(warehouse, "purchase_rejects"))
     counts = [("temp_data", staging.count()),
               ("rejected_rows", read_table(spark, warehouse, "rejected_rows").count())]
     for t in NORMALIZED_ORDER + MART_TABLES:

@@ -282,8 +282,13 @@ def normalize(spark, folder):
 
 
 def refresh_marts(spark, folder, run_ts=None):
-    """Rebuilds purchases and marts of the folder's staging in a new warehouse folder."""
-    return refresh_marts_job(staging(spark, folder), fresh_dir(spark, "marts"), run_ts)
+    """Rebuilds purchases and marts of the folder's staging in a new warehouse folder.
+
+    The skipped lines are recorded beside them in ``purchase_rejects``.
+    """
+    warehouse = fresh_dir(spark, "marts")
+    return refresh_marts_job(staging(spark, folder), warehouse, run_ts,
+                             table_path(warehouse, "purchase_rejects"))
 
 
 # ------------------------------------------------------------ models
