@@ -13,14 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kasaflow.session import materialize
+from kasaflow.session import keep, materialize
 
 # Largest row count of a side that may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Largest input numbered by a single ordered window instead of the
+# range-partitioned, stored path.
+DEFAULT_SINGLE_TASK_ROWS = 100_000
+
 # Prefix of the stand-in keys given to NULL join keys (see spread_null_key).
 _NULL_KEY_PREFIX = "\u0000null:"
 
@@ -55,29 +59,41 @@ def _sort_key(c: str | Column) -> Column:
 
 
 def assign_dense_ids(df: DataFrame, id_col: str, order: Sequence[str | Column],
-                     start: int = 0) -> DataFrame:
+                     start: int = 0, small_rows: int | None = None) -> DataFrame:
     """Adds ``id_col`` numbering the rows ``start+1 .. start+n`` by ``order``.
 
-    Order is ascending with NULLs last (strings by UTF-8 bytes).  Rows are
-    range-partitioned and sorted on the order, tagged with their partition
-    and position, and stored once; then per-partition counts (one small row
-    per partition) give each partition its offset.  Every step is
-    distributed; no window runs on a single partition.  Rows equal in the
-    order take consecutive ids in an unspecified order.
+    Order is ascending with NULLs last (strings by UTF-8 bytes).  Rows equal
+    in the order take consecutive ids in an unspecified order.
+
+    The input is computed once and kept (memory, spilling to disk) while it
+    is counted and numbered, so the range sampler does not recompute it.
+    Inputs of at most ``small_rows`` rows are numbered by ``row_number``
+    over the order in one task; where the order is total (unique keys) a
+    recomputation gives the same ids.  Larger inputs are range-partitioned
+    and sorted on the order, tagged with their partition and position, and
+    stored once; per-partition counts (one small row per partition) then
+    give each partition its offset, so no step runs on a single partition.
     """
+    spark = df.sparkSession
+    if small_rows is None:
+        small_rows = int(spark.conf.get("kasaflow.ids.singleTaskRows",
+                                        str(DEFAULT_SINGLE_TASK_ROWS)))
     keys = [_sort_key(c) for c in order]
-    tagged = (df.repartitionByRange(*keys)
+    kept = keep(df)
+    n = kept.count()
+    if n <= small_rows:
+        out = kept.select((F.row_number().over(Window.orderBy(*keys)) + F.lit(int(start)))
+                          .cast("bigint").alias(id_col), *df.columns)
+        out._kf_rows = n
+        return out
+    tagged = (kept.repartitionByRange(*keys)
               .sortWithinPartitions(*keys)
               .withColumn("_kf_pid", F.spark_partition_id())
               .withColumn("_kf_pos", F.monotonically_increasing_id()))
     stored = materialize(tagged, "ids")
+    kept.unpersist()
     counts = {r["_kf_pid"]: r["n"] for r in
               stored.groupBy("_kf_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        cols = [c for c in stored.columns if c not in ("_kf_pid", "_kf_pos")]
-        empty = stored.select(F.lit(None).cast("bigint").alias(id_col), *cols)
-        empty._kf_rows = 0
-        return empty
     offsets, running = [], int(start)
     for pid in range(max(counts) + 1):
         offsets.append(running)

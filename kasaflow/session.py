@@ -7,6 +7,7 @@ import os
 import uuid
 from collections.abc import Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,8 +49,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Folders written by materialize() inside an open scratch_scope, innermost last.
-_SCOPES: list[list[str]] = []
+# Folders written by materialize() and DataFrames kept by keep() inside an
+# open scratch_scope, innermost last.
+_SCOPES: list[list] = []
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Keeps ``df`` once computed (memory, spilling to local disk).
+
+    Lost blocks are recomputed from the plan.  Inside :func:`scratch_scope`
+    the copy is released when the scope ends.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _SCOPES:
+        _SCOPES[-1].append(kept)
+    return kept
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -76,7 +90,8 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 @contextlib.contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
-    """Removes the intermediate tables this block stored once it ends.
+    """Removes the intermediate tables this block stored (and releases the
+    DataFrames it kept) once it ends.
 
     Use around a job whose results are written elsewhere; DataFrames read
     from those intermediates must not be used after the block.
@@ -87,8 +102,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
         yield made
     finally:
         _SCOPES.pop()
-        for path in made:
-            _delete(spark, path)
+        for item in made:
+            if isinstance(item, DataFrame):
+                item.unpersist()
+            else:
+                _delete(spark, item)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
