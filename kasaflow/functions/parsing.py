@@ -29,8 +29,8 @@ def integer_text(c: str | Column) -> Column:
     digits; ``'007'`` is 7, while ``'12.0'``, ``'X12'`` and out-of-range
     values give NULL.
     """
-    col = _c(c)
-    return F.when(col.rlike(_INTEGER), F.regexp_extract(col, _INTEGER, 1).try_cast("bigint"))
+    digits = F.regexp_extract(_c(c), _INTEGER, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def decimal_text(c: str | Column) -> Column:
@@ -38,8 +38,8 @@ def decimal_text(c: str | Column) -> Column:
 
     Locale forms such as ``'12,50'``, currency signs or units are refused.
     """
-    col = _c(c)
-    return F.when(col.rlike(_DECIMAL), F.regexp_extract(col, _DECIMAL, 1).try_cast("double"))
+    number = F.regexp_extract(_c(c), _DECIMAL, 1)
+    return F.when(number != "", number.try_cast("double"))
 
 
 def parse_timestamp_text(c: str | Column) -> Column:

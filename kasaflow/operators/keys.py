@@ -35,12 +35,13 @@ def known_rows(df: DataFrame) -> int | None:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
-                       rows_of: DataFrame | None = None) -> DataFrame:
+                       rows_of: DataFrame | None = None, bound: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     ``rows_of`` may name the table ``df`` was projected or filtered from;
     when that table's exact size is known (see :func:`assign_dense_ids`) it
-    bounds ``df`` without running a job.  Otherwise the rows are counted,
+    bounds ``df`` without running a job, as does ``bound``, a row count
+    the caller has proven ``df`` cannot exceed.  Otherwise the rows are counted,
     stopping after ``max_rows + 1``.  A larger side is left to a shuffle
     join (AQE may still re-plan it from runtime sizes).
     """
@@ -48,6 +49,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
     if max_rows is None:
         max_rows = int(spark.conf.get("kasaflow.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
     n = known_rows(rows_of) if rows_of is not None else known_rows(df)
+    if n is None:
+        n = bound
     if n is None:
         n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -42,9 +42,13 @@ def header_positions(files: DataFrame) -> DataFrame:
                                    for c, h in zip(STAGING_COLUMNS, HEADER_NAMES)]))
 
 
-def workbook_scan(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of readable workbooks with cells bound to the 26 columns by name, as text."""
-    pos = broadcast_if_small(header_positions(files))
+def workbook_scan(files: DataFrame, rows: DataFrame, n_files: int | None = None) -> DataFrame:
+    """Rows of readable workbooks with cells bound to the 26 columns by name, as text.
+
+    ``n_files``, the size of the files table when known, bounds the side
+    broadcast to every task without another count.
+    """
+    pos = broadcast_if_small(header_positions(files), bound=n_files)
     joined = rows.join(pos, "file_name")
     cells = [F.when(F.col(_pos(c)) > 0, F.try_element_at("cells", F.col(_pos(c)))).alias(c)
              for c in STAGING_COLUMNS]
@@ -107,9 +111,10 @@ def classify_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     of ``'clientcode'``, ``'price'``, ``'amount'`` that is present but does
     not parse.
     """
+    n_files = files.count()
     req = broadcast_if_small(required_columns(files).where(F.col("readable"))
-                             .select("file_name", "ok"))
-    cells = workbook_missing_to_null(workbook_scan(files, rows)).join(req, "file_name")
+                             .select("file_name", "ok"), bound=n_files)
+    cells = workbook_missing_to_null(workbook_scan(files, rows, n_files)).join(req, "file_name")
     typed = cells.select("file_name", "row_nr", "ok",
                          *[F.col(c).alias(f"_raw_{c}") for c in STAGING_COLUMNS],
                          *[_typed(c).alias(c) for c in STAGING_COLUMNS])
@@ -121,7 +126,7 @@ def classify_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     typed = typed.withColumn("_bad_cell", bad_cell)
     bad_files = broadcast_if_small(
         typed.where(F.col("ok") & F.col("_bad_cell")).select("file_name").distinct()
-        .withColumn("_bad_file", F.lit(True)))
+        .withColumn("_bad_file", F.lit(True)), bound=n_files)
     typed = typed.join(bad_files, "file_name", "left")
 
     def fails(c):

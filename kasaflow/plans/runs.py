@@ -26,7 +26,13 @@ from kasaflow.plans.normalize import integrity_report
 from kasaflow.plans.normalize import normalize as normalize_job
 from kasaflow.schemas import PURCHASES
 from kasaflow.session import fresh_dir
-from kasaflow.sources.tables import append_by_name, create_tables, read_staging, table_path
+from kasaflow.sources.tables import (
+    append_by_name,
+    create_tables,
+    read_staging,
+    spread_scan,
+    table_path,
+)
 
 DEFAULT_GENDER = "F"
 
@@ -240,7 +246,7 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of decoded workbook rows."""
-    return spark.read.parquet(table_path(folder, "workbook_rows"))
+    return spread_scan(spark.read.parquet(table_path(folder, "workbook_rows")))
 
 
 def workbook_scan(spark, folder):

@@ -41,9 +41,25 @@ def conform_staging(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer tasks than the session has cores.
+
+    A table stored as one unsplittable file (a single row group) is read by
+    one task; per-row parsing then runs on one core.  Such a scan is spread
+    round-robin over the default parallelism.  Large tables split into many
+    tasks anyway and pass through unchanged.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
+
+
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Reads a staging table (a Parquet folder or file) with the staging schema."""
-    return conform_staging(spark.read.schema(STAGING).parquet(path))
+    return conform_staging(spread_scan(spark.read.schema(STAGING).parquet(path)))
 
 
 def empty_staging(spark: SparkSession) -> DataFrame:
