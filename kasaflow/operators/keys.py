@@ -34,6 +34,20 @@ def known_rows(df: DataFrame) -> int | None:
     return getattr(df, "_kf_rows", None)
 
 
+def is_small(df: DataFrame, max_rows: int | None = None, rows_of: DataFrame | None = None,
+             bound: int | None = None) -> bool:
+    """True when ``df`` provably has at most ``max_rows`` rows (see broadcast_if_small)."""
+    spark = df.sparkSession
+    if max_rows is None:
+        max_rows = int(spark.conf.get("kasaflow.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
+    n = known_rows(rows_of) if rows_of is not None else known_rows(df)
+    if n is None:
+        n = bound
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+    return n <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
                        rows_of: DataFrame | None = None, bound: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
@@ -45,15 +59,53 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
     stopping after ``max_rows + 1``.  A larger side is left to a shuffle
     join (AQE may still re-plan it from runtime sizes).
     """
-    spark = df.sparkSession
-    if max_rows is None:
-        max_rows = int(spark.conf.get("kasaflow.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
-    n = known_rows(rows_of) if rows_of is not None else known_rows(df)
-    if n is None:
-        n = bound
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows, rows_of, bound) else df
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01,
+             seed: int = 17) -> list:
+    """Keys holding at least ``share`` of the rows, found in a sample.
+
+    Only the key column is sampled; at most ``1 / share`` keys come back.
+    The sample only decides how rows are spread, never which rows are kept.
+    """
+    sample = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).sample(
+        fraction=fraction, seed=seed)
+    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    total = sample.count()
+    if total == 0:
+        return []
+    floor = max(2, int(share * total))
+    return [r["k"] for r in counts.where(F.col("n") >= floor).collect()]
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                how: str = "inner", salt_columns: Sequence[str] = (), rows_of=None,
+                salts: int | None = None) -> DataFrame:
+    """Joins ``fact`` to ``dim`` (one row per key) on ``fact_key = dim_key``.
+
+    A provably small ``dim`` is broadcast.  Otherwise keys holding a large
+    share of ``fact`` (see :func:`hot_keys`) are salted: their fact rows are
+    spread over ``salts`` slots by a hash of ``salt_columns`` and only their
+    few ``dim`` rows are copied to every slot, so no reducer receives a hot
+    key whole; other keys join as usual.  Every fact row still meets exactly
+    the ``dim`` row of its key.
+    """
+    if is_small(dim, rows_of=rows_of):
+        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
+    hot = hot_keys(fact, fact_key)
+    if not hot:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    n = salts or fact.sparkSession.sparkContext.defaultParallelism
+    is_hot_f = F.col(fact_key).isin(hot)
+    salt_src = [F.col(c) for c in salt_columns] or [F.monotonically_increasing_id()]
+    f = fact.withColumn("_kf_salt", F.when(is_hot_f, F.pmod(F.xxhash64(*salt_src), F.lit(n)))
+                        .otherwise(F.lit(0)).cast("int"))
+    d = dim.withColumn("_kf_salt", F.explode(
+        F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(n - 1)))
+        .otherwise(F.array(F.lit(0)))))
+    joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_kf_salt"] == d["_kf_salt"]), how)
+    return joined.drop(f["_kf_salt"]).drop(d["_kf_salt"])
 
 
 def _sort_key(c: str | Column) -> Column:

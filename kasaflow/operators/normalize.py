@@ -21,6 +21,7 @@ from kasaflow.operators.keys import (
     first_per_key,
     insert_if_absent,
     known_rows,
+    lookup_join,
     spread_null_key,
     stored_max,
     without_spread_keys,
@@ -237,14 +238,15 @@ def sale_candidates(staging: DataFrame, clients: DataFrame, salesmen: DataFrame,
     stores matches each of them (``fan_out``).  Without fan-out each name
     maps to its lowest id, which is the one any first-per-key choice keeps.
     """
-    cl = broadcast_if_small(clients.select("client_code", "client_id"), rows_of=clients)
+    cl = clients.select("client_code", "client_id")
     sm = salesmen.select("salesman_name", "salesman_id")
     if not fan_out:
         sm = sm.groupBy("salesman_name").agg(F.min("salesman_id").alias("salesman_id"))
     sm = broadcast_if_small(sm, rows_of=salesmen)
     lines = (staging.where(F.col("ficheno").isNotNull() & F.col("date_").isNotNull())
              .select("id", "ficheno", "date_", "clientcode", "salesman", "startdate", "enddate"))
-    joined = lines.join(cl, lines["clientcode"] == cl["client_code"])
+    joined = lookup_join(lines, cl, "clientcode", "client_code", "inner",
+                         ["id", "ficheno", "date_"], rows_of=clients)
     joined = joined.join(sm, joined["salesman"] == sm["salesman_name"])
     return joined.select("id", F.col("ficheno").alias("fisheno"), F.col("date_").alias("date"),
                          "client_id", "salesman_id",
@@ -268,12 +270,13 @@ SALE_ITEM_COLUMNS = ["sale_id", "item_id", "amount", "line_net_total", "line_net
 
 def sale_item_rows(staging: DataFrame, sales: DataFrame, items: DataFrame) -> DataFrame:
     """Lines that find their receipt and item and carry all three measures."""
-    it = broadcast_if_small(items.select("item_code", "item_id"), rows_of=items)
+    it = items.select("item_code", "item_id")
     s = sales.select("fisheno", "date", "sale_id")
     lines = (staging.where(F.col("amount").isNotNull() & F.col("linenettotal").isNotNull()
                            & F.col("linenet").isNotNull())
              .select("ficheno", "date_", "itemcode", "amount", "linenettotal", "linenet"))
-    joined = lines.join(it, lines["itemcode"] == it["item_code"])
+    joined = lookup_join(lines, it, "itemcode", "item_code", "inner",
+                         ["ficheno", "date_", "amount"], rows_of=items)
     joined = joined.join(s, (joined["ficheno"] == s["fisheno"]) & (joined["date_"] == s["date"]))
     return joined.select("sale_id", "item_id", zero_to_null("amount").alias("amount"),
                          zero_to_null("linenettotal").alias("line_net_total"),
@@ -325,11 +328,10 @@ def line_lookups(staging: DataFrame, model: Model) -> DataFrame:
     bd = broadcast_if_small(model["brands"].where(F.col("brand_code").isNotNull())
                             .select("brand_code", "brand_id"))
     ca = _category_lookup(model["categories"])
-    cl = broadcast_if_small(without_spread_keys(
-        model["clients"].select("client_code", "client_id"), "client_code"))
-    sm = broadcast_if_small(model["salesmen"].select("salesman_name", "salesman_id"))
-    it = broadcast_if_small(without_spread_keys(
-        model["items"].select("item_code", "item_id"), "item_code"))
+    cl = without_spread_keys(model["clients"].select("client_code", "client_id"), "client_code")
+    sm = broadcast_if_small(model["salesmen"].select("salesman_name", "salesman_id"),
+                            rows_of=model["salesmen"])
+    it = without_spread_keys(model["items"].select("item_code", "item_id"), "item_code")
     sa = without_spread_keys(model["sales"].select("fisheno", "date", "sale_id"), "fisheno")
     salt = ["id", "itemcode", "date_"]
     t = staging.select("id", "branchnr", "brandcode", *CATEGORY_LEVELS,
@@ -339,9 +341,11 @@ def line_lookups(staging: DataFrame, model: Model) -> DataFrame:
     t = t.join(br, t["branchnr"] == br["branch_nr"], "left")
     t = t.join(bd, t["brandcode"] == bd["brand_code"], "left")
     t = t.join(ca, category_match(t, ca), "left")
-    t = t.join(cl, t["clientcode"] == cl["client_code"], "left")
+    t = lookup_join(t, cl, "clientcode", "client_code", "left", ["id", "itemcode", "date_"],
+                    rows_of=model["clients"])
     t = t.join(sm, t["salesman"] == sm["salesman_name"], "left")
-    t = t.join(it, t["itemcode"] == it["item_code"], "left")
+    t = lookup_join(t, it, "itemcode", "item_code", "left", ["id", "ficheno", "date_"],
+                    rows_of=model["items"])
     t = t.join(sa, (t["ficheno"] == sa["fisheno"]) & (t["date_"] == sa["date"]), "left")
     return t.select("id", "branch_id", "brand_id", "category_id", "client_id", "salesman_id",
                     "sale_id", "item_id")
@@ -503,8 +507,9 @@ def join_category(staging: DataFrame, categories: DataFrame) -> DataFrame:
 def join_client(staging: DataFrame, clients: DataFrame) -> DataFrame:
     """(line id, client id) of every line whose client code text is stored."""
     c = clients.select("client_code", "client_id")
-    return _line_lookup(staging, c, "client_id", lambda t, x: t["clientcode"] == x["client_code"],
-                        ["clientcode"])
+    t = staging.select("id", "clientcode", "itemcode", "date_")
+    return lookup_join(t, c, "clientcode", "client_code", "inner", ["id", "itemcode", "date_"],
+                       rows_of=clients).select("id", "client_id")
 
 
 def join_salesman(staging: DataFrame, salesmen: DataFrame) -> DataFrame:
@@ -525,8 +530,9 @@ def join_sale(staging: DataFrame, sales: DataFrame) -> DataFrame:
 def join_item(staging: DataFrame, items: DataFrame) -> DataFrame:
     """(line id, item id) of every line whose item code is stored."""
     i = items.select("item_code", "item_id")
-    return _line_lookup(staging, i, "item_id", lambda t, x: t["itemcode"] == x["item_code"],
-                        ["itemcode"])
+    t = staging.select("id", "itemcode", "ficheno", "date_")
+    return lookup_join(t, i, "itemcode", "item_code", "inner", ["id", "ficheno", "date_"],
+                       rows_of=items).select("id", "item_id")
 
 
 JOIN_BRANCH_SQL = MODEL_CTES_SQL + (
