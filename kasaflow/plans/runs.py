@@ -228,6 +228,14 @@ def top_items_by_quantity(spark, folder):
     return R.top_items_by_quantity(model(spark, folder))
 
 
+def monthly_category_sales(spark, folder):
+    return R.monthly_category_sales(model(spark, folder))
+
+
+def client_repeat_rate(spark, folder):
+    return R.client_repeat_rate(model(spark, folder))
+
+
 def shared_salesman_names(spark, folder):
     return R.shared_salesman_names(model(spark, folder))
 

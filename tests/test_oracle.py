@@ -58,6 +58,8 @@ CASES = {
     "top_items_by_quantity": (runs.top_items_by_quantity, R.TOP_ITEMS_BY_QUANTITY_SQL, ()),
     "shared_salesman_names": (runs.shared_salesman_names, R.SHARED_SALESMAN_NAMES_SQL, ()),
     "purchases_vs_sale_items": (runs.purchases_vs_sale_items, R.PURCHASES_VS_SALE_ITEMS_SQL, ()),
+    "monthly_category_sales": (runs.monthly_category_sales, R.MONTHLY_CATEGORY_SALES_SQL, ()),
+    "client_repeat_rate": (runs.client_repeat_rate, R.CLIENT_REPEAT_RATE_SQL, ()),
     "join_branch": (runs.join_branch, N.JOIN_BRANCH_SQL, ()),
     "join_brand": (runs.join_brand, N.JOIN_BRAND_SQL, ()),
     "join_category_null_safe": (runs.join_category_null_safe, N.JOIN_CATEGORY_SQL, ()),
