@@ -27,18 +27,19 @@ def _norm(v):
             return ("nan",)
         if math.isinf(v):
             return ("inf", v > 0)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    """Sort key; floats rounded so sums added in another order sort alike."""
+    return tuple((x is None, repr(round(x, 4) if isinstance(x, float) else x)) for x in row)
 
 
 def rows_of_spark(df, drop=()):
@@ -63,6 +64,6 @@ def assert_same(df, con, sql, drop=(), rel=1e-9):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (g, w)
             else:
                 assert a == b, (g, w)
