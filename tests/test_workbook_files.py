@@ -79,3 +79,21 @@ def test_folder_stream_ingests_each_file_once(spark):
                for r in SW.read_batches(spark, ledger).collect()}
     assert summary == {"one.xlsx": ("loaded", 2, 0), "two.xlsx": ("loaded", 0, 1)}
     assert SW.read_batches(spark, out).count() == 2
+
+
+def test_command_line_ingest_then_normalize(spark, capsys):
+    from kasaflow.__main__ import main
+    from kasaflow.session import fresh_dir
+    from kasaflow.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="kasaflow-cli-")
+    write_xlsx(os.path.join(folder, "day1.xlsx"), [HEADER, _line(1), _line(2, ITEMCODE="777")])
+    staging, rejects, wh = (fresh_dir(spark, n) for n in ("st", "rj", "wh"))
+    assert main(["ingest", "--workbooks", folder, "--staging", staging, "--rejects", rejects],
+                spark) == 0
+    assert main(["normalize", "--staging", staging, "--warehouse", wh], spark) == 0
+    assert read_table(spark, wh, "sale_items").count() == 2
+    assert main(["refresh-marts", "--staging", staging, "--warehouse", wh,
+                 "--run-ts", "2024-06-01 00:00:00"], spark) == 0
+    assert read_table(spark, wh, "purchases").count() == 2
+    assert "sale_items" in capsys.readouterr().out
