@@ -13,8 +13,8 @@ MISSING_TOKENS = [
 ]
 
 _INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
-_DECIMAL = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_DECIMAL = r"^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -34,7 +34,8 @@ def integer_text(c: str | Column) -> Column:
 
 
 def decimal_text(c: str | Column) -> Column:
-    """The double written in ``c`` (sign, digits, fraction, exponent), or NULL.
+    """The double written in ``c`` (sign, digits, optional '.' and digits, optional
+    exponent), or NULL.
 
     Locale forms such as ``'12,50'``, currency signs or units are refused.
     """
@@ -43,7 +44,7 @@ def decimal_text(c: str | Column) -> Column:
 
 
 def parse_timestamp_text(c: str | Column) -> Column:
-    """``'YYYY-MM-DD HH:MM:SS[.ffffff]'`` or ``'YYYY-MM-DD'`` (midnight), or NULL."""
+    """``'YYYY-MM-DD HH:MM:SS'`` or ``'YYYY-MM-DD'`` (midnight), or NULL."""
     col = _c(c)
     return F.when(col.rlike(_DATE_TIME) | col.rlike(_DATE_ONLY), col.try_cast("timestamp_ntz"))
 

@@ -224,9 +224,9 @@ WORKBOOK_HEADER_VARIANTS_SQL = (
     "FROM workbook_files GROUP BY header")
 
 _INT_SQL = r"try_cast(regexp_extract({c}, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)"
-_DEC_SQL = (r"CASE WHEN regexp_matches({c}, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') "
+_DEC_SQL = (r"CASE WHEN regexp_matches({c}, '^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$') "
             r"THEN try_cast(trim({c}) AS DOUBLE) END")
-_TS_SQL = (r"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?)?$') "
+_TS_SQL = (r"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$') "
            r"THEN try_cast({c} AS TIMESTAMP) END")
 
 

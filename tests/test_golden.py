@@ -159,3 +159,17 @@ def test_long_gender_fails(spark):
 def test_no_valid_workbook_rows_fails(spark):
     with pytest.raises(W.NoValidRowsError):
         W.require_rows(spark.range(0))
+
+
+def test_decimal_and_date_text_forms(spark):
+    from kasaflow.functions import decimal_text, parse_timestamp_text
+
+    df = spark.createDataFrame([(" 12.50 ",), ("-3",), ("1e3",), ("2.5E-1",), ("12,50",), ("5.",),
+                                (".5",), ("₺9.90",), ("2 adet",), (None,)], "v string")
+    got = [r[0] for r in df.select(decimal_text("v")).collect()]
+    assert got == [12.5, -3.0, 1000.0, 0.25, None, None, None, None, None, None]
+    ts = spark.createDataFrame([("2024-05-14 14:38:25",), ("2024-05-14",), ("2024-02-30",),
+                                ("2024-05-14 14:38:25.5",), ("14.05.2024",)], "v string")
+    got = [r[0] for r in ts.select(parse_timestamp_text("v")).collect()]
+    import datetime as dt
+    assert got == [dt.datetime(2024, 5, 14, 14, 38, 25), dt.datetime(2024, 5, 14), None, None, None]
