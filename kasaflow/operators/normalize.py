@@ -295,15 +295,25 @@ class Model(dict):
     """The eight normalised tables by name."""
 
 
-def build_model(staging: DataFrame, stored: dict[str, DataFrame] | None = None) -> Model:
+STORE_CONFLICT_POLICIES = ("fail", "keep_first")
+
+
+def build_model(staging: DataFrame, stored: dict[str, DataFrame] | None = None,
+                on_store_conflict: str = "fail") -> Model:
     """Builds all eight tables in dependency order (ids materialised).
 
     ``stored`` maps table names to tables already written; those are
     extended rather than rebuilt, except ``sale_items`` which always is.
+    ``on_store_conflict`` is ``"fail"`` (a store number with two tuples
+    stops the build) or ``"keep_first"`` (a stored store row wins, else the
+    lowest tuple, so a complete tuple beats one with NULL coordinates).
     """
+    if on_store_conflict not in STORE_CONFLICT_POLICIES:
+        raise ValueError(f"on_store_conflict must be one of {STORE_CONFLICT_POLICIES}")
     stored = stored or {}
     m = Model()
-    m["branches"] = build_branches(staging, stored.get("branches"))
+    m["branches"] = build_branches(staging, stored.get("branches"),
+                                   fail_on_conflict=on_store_conflict == "fail")
     m["clients"] = build_clients(staging, stored.get("clients"))
     m["brands"] = build_brands(staging, stored.get("brands"))
     m["categories"] = build_categories(staging, stored.get("categories"))

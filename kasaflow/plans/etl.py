@@ -12,7 +12,7 @@ from kasaflow.sources.tables import read_staging, read_table, table_path
 
 
 def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse: str,
-               run_ts=None) -> DataFrame:
+               run_ts=None, on_store_conflict: str = "fail") -> DataFrame:
     """Runs the whole daily flow in one Spark application.
 
     1. Classify the folder's rows; fail before writing when none is valid.
@@ -22,12 +22,15 @@ def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse:
        purchases build skips in ``purchase_rejects``.
 
     Returns one row per written table with its row count.  Running it again
-    with the same folder appends the batch again.
+    with the same folder appends the batch again.  ``on_store_conflict``
+    chooses whether a store number seen with two tuples (for instance a
+    workbook without coordinate columns) stops the job or keeps the stored
+    or most complete tuple.
     """
     spark = files.sparkSession
     workbook_ingest(files, rows, staging_path, table_path(warehouse, "rejected_rows"))
     staging = read_staging(spark, staging_path)
-    normalize(staging, warehouse)
+    normalize(staging, warehouse, on_store_conflict)
     refresh_marts(staging, warehouse, run_ts, table_path(warehouse, "purchase_rejects"))
     counts = [("temp_data", staging.count()),
               ("rejected_rows", read_table(spark, warehouse, "rejected_rows").count())]

@@ -173,3 +173,15 @@ def test_decimal_and_date_text_forms(spark):
     got = [r[0] for r in ts.select(parse_timestamp_text("v")).collect()]
     import datetime as dt
     assert got == [dt.datetime(2024, 5, 14, 14, 38, 25), dt.datetime(2024, 5, 14), None, None, None]
+
+
+def test_keep_first_store_policy_prefers_complete_tuple(spark):
+    t = staging_rows(spark, [dict(latitude=None, longitude=None), dict(id=2),
+                             dict(id=3, branchnr=2, branch="South")])
+    with pytest.raises(N.IntegrityError):
+        N.build_model(t)
+    m = N.build_model(t, on_store_conflict="keep_first")
+    got = rows(m["branches"], "branch_id", "branch_nr", "latitude", "longitude")
+    assert got == [(1, 1, 10.0, 20.0), (2, 2, 10.0, 20.0)]
+    with pytest.raises(ValueError):
+        N.build_model(t, on_store_conflict="ignore")
