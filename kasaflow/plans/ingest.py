@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kasaflow.operators import workbook as W
+from kasaflow.schemas import STAGING_COLUMNS
 from kasaflow.session import fresh_dir, materialize, scratch_scope
 from kasaflow.sources.tables import conform_staging, read_staging
 
@@ -61,3 +62,33 @@ def staged_batch(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The validated rows of the folder with the 26 staging columns."""
     return conform_staging(W.coerce_lenient(W.classify_rows(files, rows)))
 
+
+
+# Reference SQL (DuckDB, over views ``temp_data``, ``workbook_files`` and
+# ``workbook_rows``) for the staged batch and the per-file summary.
+STAGING_APPEND_SQL = (
+    f"SELECT {', '.join(STAGING_COLUMNS)} FROM temp_data UNION ALL "
+    f"SELECT {', '.join(STAGING_COLUMNS)} FROM ({W.COERCE_LENIENT_SQL})")
+
+WORKBOOK_INGEST_SQL = f"""
+WITH c AS ({W.CLASSIFIED_ROWS_SQL}),
+per_file AS (SELECT file_name, count(*) AS rows_read,
+                    count(*) FILTER (WHERE outcome = 'staged') AS rows_staged,
+                    max(CASE WHEN outcome IN ('missing_columns', 'bad_value') THEN outcome END)
+                      AS file_reason
+             FROM c GROUP BY 1),
+req AS ({W.REQUIRED_COLUMNS_SQL})
+SELECT req.file_name,
+       CASE WHEN NOT req.readable THEN 'unreadable' WHEN NOT req.ok THEN 'missing_columns'
+            WHEN p.file_reason = 'bad_value' THEN 'bad_value' ELSE 'loaded' END AS status,
+       coalesce(p.rows_read, 0) AS rows_read, coalesce(p.rows_staged, 0) AS rows_staged,
+       coalesce(p.rows_read, 0) - coalesce(p.rows_staged, 0) AS rows_rejected
+FROM req LEFT JOIN per_file p USING (file_name)
+"""
+
+LOAD_IF_EMPTY_SQL = f"""
+SELECT count(*) = 0 AS loaded,
+       CASE WHEN count(*) = 0 THEN (SELECT count(*) FROM ({W.COERCE_LENIENT_SQL}))
+            ELSE count(*) END AS staging_rows
+FROM temp_data
+"""

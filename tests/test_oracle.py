@@ -11,6 +11,8 @@ from kasaflow.operators import normalize as N
 from kasaflow.operators import quality as Q
 from kasaflow.operators import reports as R
 from kasaflow.operators import workbook as W
+from kasaflow.plans import marts as MJ
+from kasaflow.plans import normalize as NJ
 from kasaflow.plans import runs
 
 # (query function, reference SQL, columns left out of the comparison)
@@ -60,6 +62,8 @@ CASES = {
     "purchases_vs_sale_items": (runs.purchases_vs_sale_items, R.PURCHASES_VS_SALE_ITEMS_SQL, ()),
     "monthly_category_sales": (runs.monthly_category_sales, R.MONTHLY_CATEGORY_SALES_SQL, ()),
     "client_repeat_rate": (runs.client_repeat_rate, R.CLIENT_REPEAT_RATE_SQL, ()),
+    "normalize": (runs.normalize, NJ.NORMALIZE_SQL, ()),
+    "refresh_marts": (runs.refresh_marts, MJ.REFRESH_MARTS_SQL, ()),
     "join_branch": (runs.join_branch, N.JOIN_BRANCH_SQL, ()),
     "join_brand": (runs.join_brand, N.JOIN_BRAND_SQL, ()),
     "join_category_null_safe": (runs.join_category_null_safe, N.JOIN_CATEGORY_SQL, ()),
