@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 400_000
 
 _BYTES = np.arange(256)
 #: True for the bytes that end a word split at ASCII white space.
