@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4_000
+BLOCK_ROWS = 1_000
 
 
 def blocks_for(rows: int, block_rows: int = BLOCK_ROWS) -> int:
