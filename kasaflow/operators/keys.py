@@ -25,9 +25,6 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # range-partitioned, stored path.
 DEFAULT_SINGLE_TASK_ROWS = 100_000
 
-# Prefix of the stand-in keys given to NULL join keys (see spread_null_key).
-_NULL_KEY_PREFIX = "\u0000null:"
-
 
 def known_rows(df: DataFrame) -> int | None:
     """The exact row count recorded when ``df`` was numbered, if any."""
@@ -88,21 +85,22 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     share of ``fact`` (see :func:`hot_keys`) are salted: their fact rows are
     spread over ``salts`` slots by a hash of ``salt_columns`` and only their
     few ``dim`` rows are copied to every slot, so no reducer receives a hot
-    key whole; other keys join as usual.  Every fact row still meets exactly
+    key whole; other keys join as usual.  Rows without a key match nothing
+    and are spread over the slots too, where the join keeps them.  Every fact row still meets exactly
     the ``dim`` row of its key.
     """
     if is_small(dim, rows_of=rows_of):
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
     hot = hot_keys(fact, fact_key)
-    if not hot:
+    if not hot and how == "inner":
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     n = salts or fact.sparkSession.sparkContext.defaultParallelism
-    is_hot_f = F.col(fact_key).isin(hot)
+    is_hot_f = F.col(fact_key).isNull() | (F.col(fact_key).isin(hot) if hot else F.lit(False))
     salt_src = [F.col(c) for c in salt_columns] or [F.monotonically_increasing_id()]
     f = fact.withColumn("_kf_salt", F.when(is_hot_f, F.pmod(F.xxhash64(*salt_src), F.lit(n)))
                         .otherwise(F.lit(0)).cast("int"))
     d = dim.withColumn("_kf_salt", F.explode(
-        F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(n - 1)))
+        F.when(F.col(dim_key).isin(hot) if hot else F.lit(False), F.sequence(F.lit(0), F.lit(n - 1)))
         .otherwise(F.array(F.lit(0)))))
     joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_kf_salt"] == d["_kf_salt"]), how)
     return joined.drop(f["_kf_salt"]).drop(d["_kf_salt"])
@@ -181,23 +179,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str],
     return df.groupBy(*keys).agg(best).select(*out)
 
 
-def spread_null_key(key: str, salt_columns: Sequence[str]) -> Column:
-    """``key`` with NULLs replaced by distinct keys that match nothing.
+def absent_key_slot(keys: Sequence[str], salt_columns: Sequence[str]) -> Column:
+    """0 where all ``keys`` are present, else a slot from 1 by a hash of ``salt_columns``.
 
-    In a shuffle join every NULL key hashes to the same reducer, so lines
-    without a key (a few percent of a huge table) would all land in one
-    task.  A left join on this column instead spreads them by a hash of
-    ``salt_columns``; the stand-ins start with a NUL character, which no
-    stored key starts with (lookups filter such keys out, see
-    :func:`without_spread_keys`).
+    In a shuffle join all rows with NULL keys hash to one reducer.  Joining on
+    this column too, against :func:`present_key_slot`, spreads them instead;
+    the keys themselves stay as they are.
     """
-    salt = F.xxhash64(*[F.col(c) for c in salt_columns]).cast("string")
-    return F.coalesce(F.col(key), F.concat(F.lit(_NULL_KEY_PREFIX), salt))
+    absent = F.lit(False)
+    for k in keys:
+        absent = absent | F.col(k).isNull()
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(1 << 20)) + 1
+    return F.when(absent, slot).otherwise(F.lit(0).cast("bigint"))
+
 
+def present_key_slot(id_col: str) -> Column:
+    """The slot 0 of every lookup row, computed from its id (1 or more).
 
-def without_spread_keys(df: DataFrame, key: str) -> DataFrame:
-    """Rows of a lookup whose key cannot collide with a spread NULL key."""
-    return df.where(~F.col(key).startswith(_NULL_KEY_PREFIX))
+    A plain literal would be folded into the join condition and no longer
+    count as a join key.
+    """
+    return F.least(F.col(id_col).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],

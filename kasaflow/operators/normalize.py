@@ -10,21 +10,21 @@ receipt-to-line join is a shuffle join on (receipt number, date).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasaflow.functions import blank_to_null, epoch_to_null, placeholder_to_null, zero_to_null
 from kasaflow.operators.checks import IntegrityError, check_length, require_empty
 from kasaflow.operators.keys import (
+    absent_key_slot,
     assign_dense_ids,
     broadcast_if_small,
     first_per_key,
     insert_if_absent,
     known_rows,
     lookup_join,
-    spread_null_key,
+    present_key_slot,
     stored_max,
-    without_spread_keys,
 )
 
 
@@ -57,25 +57,40 @@ def branch_candidates(staging: DataFrame) -> DataFrame:
             .distinct())
 
 
-def store_conflicts(candidates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def with_known_coordinates(tuples: DataFrame) -> DataFrame:
+    """Distinct store tuples, unknown coordinates taken from the number's other tuples."""
+    same_store = Window.partitionBy("branch_nr")
+    filled = [F.coalesce(F.col(c), F.min(c).over(same_store)).alias(c) for c in ("latitude", "longitude")]
+    return tuples.select(*BRANCH_COLUMNS[:4], *filled).distinct()
+
+
+def store_conflicts(candidates: DataFrame, stored: DataFrame | None = None,
+                    fill_coordinates: bool = False) -> DataFrame:
     """Store numbers with two or more distinct tuples (stored ones included)."""
     tuples = candidates.select(*BRANCH_COLUMNS)
     if stored is not None:
         tuples = tuples.unionByName(stored.select(*BRANCH_COLUMNS)).distinct()
+    if fill_coordinates:
+        tuples = with_known_coordinates(tuples)
     return tuples.groupBy("branch_nr").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
 
 
 def build_branches(staging: DataFrame, stored: DataFrame | None = None,
-                   fail_on_conflict: bool = True) -> DataFrame:
+                   fail_on_conflict: bool = True, fill_coordinates: bool = False) -> DataFrame:
     """One row per store number; fails on conflicting variants of a number.
 
+    With ``fill_coordinates`` an unknown coordinate takes the known value of
+    the same number's other lines instead of making a variant.
+
     With ``fail_on_conflict=False`` (for audits that must run on conflicting
     data) each number keeps its lowest tuple instead; ids are the same
     either way, since they follow the store number alone.
     """
     cand = branch_candidates(staging)
+    if fill_coordinates:
+        cand = with_known_coordinates(cand)
     if fail_on_conflict:
-        require_empty(store_conflicts(cand, stored), "conflicting store variants")
+        require_empty(store_conflicts(cand, stored, fill_coordinates), "conflicting store variants")
     else:
         cand = first_per_key(cand, ["branch_nr"], [], BRANCH_COLUMNS[1:])
     new = insert_if_absent(cand, stored, ["branch_nr"])
@@ -295,25 +310,19 @@ class Model(dict):
     """The eight normalised tables by name."""
 
 
-STORE_CONFLICT_POLICIES = ("fail", "keep_first")
-
-
 def build_model(staging: DataFrame, stored: dict[str, DataFrame] | None = None,
-                on_store_conflict: str = "fail") -> Model:
+                fill_coordinates: bool = False) -> Model:
     """Builds all eight tables in dependency order (ids materialised).
 
     ``stored`` maps table names to tables already written; those are
     extended rather than rebuilt, except ``sale_items`` which always is.
-    ``on_store_conflict`` is ``"fail"`` (a store number with two tuples
-    stops the build) or ``"keep_first"`` (a stored store row wins, else the
-    lowest tuple, so a complete tuple beats one with NULL coordinates).
+    A store number with two different tuples stops the build; see
+    :func:`build_branches` for ``fill_coordinates``.
     """
-    if on_store_conflict not in STORE_CONFLICT_POLICIES:
-        raise ValueError(f"on_store_conflict must be one of {STORE_CONFLICT_POLICIES}")
     stored = stored or {}
     m = Model()
     m["branches"] = build_branches(staging, stored.get("branches"),
-                                   fail_on_conflict=on_store_conflict == "fail")
+                                   fill_coordinates=fill_coordinates)
     m["clients"] = build_clients(staging, stored.get("clients"))
     m["brands"] = build_brands(staging, stored.get("brands"))
     m["categories"] = build_categories(staging, stored.get("categories"))
@@ -330,24 +339,21 @@ def line_lookups(staging: DataFrame, model: Model) -> DataFrame:
     """Every staging line with the ids of all its lookups (NULL: no match).
 
     Salespeople fan out: a name stored for several stores gives one row per
-    store; a line without a match keeps one row with a NULL id.  NULL keys
-    of the lookups that may be too large to broadcast are spread (see
-    :func:`spread_null_key`) so they do not all meet in one task.
+    store; a line without a match keeps one row with a NULL id.  Lines
+    without a key are spread over the tasks of the larger lookups.
     """
     br = broadcast_if_small(model["branches"].select("branch_nr", "branch_id"))
     bd = broadcast_if_small(model["brands"].where(F.col("brand_code").isNotNull())
                             .select("brand_code", "brand_id"))
     ca = _category_lookup(model["categories"])
-    cl = without_spread_keys(model["clients"].select("client_code", "client_id"), "client_code")
+    cl = model["clients"].select("client_code", "client_id")
     sm = broadcast_if_small(model["salesmen"].select("salesman_name", "salesman_id"),
                             rows_of=model["salesmen"])
-    it = without_spread_keys(model["items"].select("item_code", "item_id"), "item_code")
-    sa = without_spread_keys(model["sales"].select("fisheno", "date", "sale_id"), "fisheno")
-    salt = ["id", "itemcode", "date_"]
-    t = staging.select("id", "branchnr", "brandcode", *CATEGORY_LEVELS,
-                       spread_null_key("clientcode", salt).alias("clientcode"), "salesman",
-                       spread_null_key("ficheno", salt).alias("ficheno"), "date_",
-                       spread_null_key("itemcode", ["id", "ficheno", "date_"]).alias("itemcode"))
+    it = model["items"].select("item_code", "item_id")
+    sa = model["sales"].select("fisheno", "date", "sale_id", present_key_slot("sale_id").alias("s_slot"))
+    t = staging.select("id", "branchnr", "brandcode", *CATEGORY_LEVELS, "clientcode", "salesman",
+                       "ficheno", "date_", "itemcode",
+                       absent_key_slot(["ficheno", "date_"], ["id", "itemcode"]).alias("slot"))
     t = t.join(br, t["branchnr"] == br["branch_nr"], "left")
     t = t.join(bd, t["brandcode"] == bd["brand_code"], "left")
     t = t.join(ca, category_match(t, ca), "left")
@@ -356,7 +362,8 @@ def line_lookups(staging: DataFrame, model: Model) -> DataFrame:
     t = t.join(sm, t["salesman"] == sm["salesman_name"], "left")
     t = lookup_join(t, it, "itemcode", "item_code", "left", ["id", "ficheno", "date_"],
                     rows_of=model["items"])
-    t = t.join(sa, (t["ficheno"] == sa["fisheno"]) & (t["date_"] == sa["date"]), "left")
+    t = t.join(sa, (t["ficheno"] == sa["fisheno"]) & (t["date_"] == sa["date"])
+               & (t["slot"] == sa["s_slot"]), "left")
     return t.select("id", "branch_id", "brand_id", "category_id", "client_id", "salesman_id",
                     "sale_id", "item_id")
 

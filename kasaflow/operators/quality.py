@@ -69,16 +69,19 @@ def data_quality_profile(staging: DataFrame) -> DataFrame:
     per_value = (cells.groupBy("column_name", "value", "blank", "placeholder", "zero")
                  .agg(F.count(F.lit(1)).alias("n")))
     n = F.col("n")
-    return (per_value.groupBy("column_name").agg(
+    profile = (per_value.groupBy("column_name").agg(
         F.sum(n).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), n)), F.lit(0)).alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("blank"), n)), F.lit(0)).alias("blank_count"),
         F.coalesce(F.sum(F.when(F.col("placeholder"), n)), F.lit(0)).alias("placeholder_count"),
         F.coalesce(F.sum(F.when(F.col("zero"), n)), F.lit(0)).alias("zero_count"),
         F.count("value").alias("distinct_count"))
-        .select("column_name", *[F.col(c).cast("bigint") for c in
-                                 ["rows", "null_count", "blank_count", "placeholder_count",
-                                  "zero_count", "distinct_count"]]))
+        )
+    names = staging.sparkSession.createDataFrame([(f.name,) for f in STAGING.fields], "column_name string")
+    return names.join(profile, "column_name", "left").select(
+        "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+                         ["rows", "null_count", "blank_count", "placeholder_count",
+                          "zero_count", "distinct_count"]])
 
 
 def _line_groups(staging: DataFrame) -> DataFrame:
@@ -153,9 +156,9 @@ def late_lines(staging: DataFrame) -> DataFrame:
 
 
 def _ts_text(c):
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    """Date and time as written (no time zone), with six digits of a fraction if there is one."""
+    text = c.cast("timestamp_ntz").cast("string")
+    return F.when(F.length(text) <= 19, text).otherwise(F.rpad(text, 26, "0"))
 
 
 def staging_key_conflicts(staging: DataFrame, model: N.Model | None = None) -> DataFrame:

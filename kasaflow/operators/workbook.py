@@ -141,6 +141,23 @@ def classify_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     return typed.select("file_name", "row_nr", *STAGING_COLUMNS, outcome.alias("outcome"))
 
 
+def resent_workbooks(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Files that repeat an earlier file's header and data rows under a new name.
+
+    Each data row is reduced to a digest before a file's rows meet.
+    """
+    row = F.sha2(F.to_json(F.struct("row_nr", "cells"), {"ignoreNullFields": "false"}), 256)
+    content = (rows.select("file_name", row.alias("row")).groupBy("file_name")
+               .agg(F.array_sort(F.collect_set("row")).alias("rows")))
+    known = (files.where(F.col("header").isNotNull()).join(content, "file_name")
+             .select("file_name", "received_at", F.size("rows").cast("bigint").alias("data_rows"),
+                     F.sha2(F.concat_ws(" ", F.to_json("header"), "rows"), 256).alias("content")))
+    first = (known.groupBy("content").agg(F.min(F.struct("received_at", "file_name")).alias("first"))
+             .select("content", F.col("first.file_name").alias("original_file")))
+    return (known.join(first, "content").where(F.col("file_name") != F.col("original_file"))
+            .select("file_name", "received_at", "original_file", "data_rows"))
+
+
 def coerce_lenient(classified: DataFrame) -> DataFrame:
     """Rows that may be staged, typed as staging (client code as plain digits)."""
     return classified.where(F.col("outcome") == "staged").select("file_name", "row_nr",
@@ -274,3 +291,16 @@ FROM workbook_files WHERE header IS NULL
 UNION ALL
 SELECT file_name, row_nr, outcome AS reason FROM ({CLASSIFIED_ROWS_SQL}) WHERE outcome <> 'staged'
 """
+
+RESENT_WORKBOOKS_SQL = """
+WITH content AS (
+  SELECT f.file_name, f.received_at, f.header, list({'n': row_nr, 'c': cells} ORDER BY row_nr) AS rows
+  FROM workbook_files f JOIN workbook_rows r USING (file_name)
+  WHERE f.header IS NOT NULL GROUP BY f.file_name, f.received_at, f.header
+), ranked AS (
+  SELECT *, first_value(file_name) OVER (PARTITION BY header, rows ORDER BY received_at, file_name)
+         AS original_file FROM content
+)
+SELECT file_name, received_at, original_file, len(rows) AS data_rows
+FROM ranked WHERE file_name <> original_file
+"""

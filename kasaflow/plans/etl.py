@@ -4,33 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kasaflow.plans.ingest import workbook_ingest
+from kasaflow.plans.ingest import staged_batch, workbook_ingest
 from kasaflow.plans.marts import MART_TABLES, refresh_marts
-from kasaflow.plans.normalize import normalize
+from kasaflow.plans.normalize import normalize, require_consistent_stores
 from kasaflow.schemas import NORMALIZED_ORDER
-from kasaflow.sources.tables import read_staging, read_table, table_path
+from kasaflow.sources.tables import is_written, read_staging, read_table, table_path
 
 
 def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse: str,
-               run_ts=None, on_store_conflict: str = "fail") -> DataFrame:
+               run_ts=None) -> DataFrame:
     """Runs the whole daily flow in one Spark application.
 
-    1. Classify the folder's rows; fail before writing when none is valid.
+    1. Classify the folder's rows; fail before writing when none is valid, or
+       when a store number gets two different names, places or coordinates.
     2. Write the rejected rows and append the valid ones to staging.
     3. Normalise the new staging into the eight tables (checks first).
     4. Replace purchases and both daily marts, recording the lines the
        purchases build skips in ``purchase_rejects``.
 
     Returns one row per written table with its row count.  Running it again
-    with the same folder appends the batch again.  ``on_store_conflict``
-    chooses whether a store number seen with two tuples (for instance a
-    workbook without coordinate columns) stops the job or keeps the stored
-    or most complete tuple.
+    with the same folder appends the batch again.  Unknown store coordinates
+    (for instance of a workbook without these columns) take the known value
+    of the store's other lines.
     """
     spark = files.sparkSession
+    batch = staged_batch(files, rows)
+    if is_written(spark, staging_path):
+        batch = read_staging(spark, staging_path).unionByName(batch)
+    require_consistent_stores(batch, warehouse)
     workbook_ingest(files, rows, staging_path, table_path(warehouse, "rejected_rows"))
     staging = read_staging(spark, staging_path)
-    normalize(staging, warehouse, on_store_conflict)
+    normalize(staging, warehouse, fill_coordinates=True)
     refresh_marts(staging, warehouse, run_ts, table_path(warehouse, "purchase_rejects"))
     counts = [("temp_data", staging.count()),
               ("rejected_rows", read_table(spark, warehouse, "rejected_rows").count())]

@@ -20,6 +20,7 @@ from kasaflow.operators import reports as R
 from kasaflow.operators import sketches as S
 from kasaflow.operators import workbook as W
 from kasaflow.plans.marts import refresh_marts as refresh_marts_job
+from kasaflow.plans.marts import write_purchases
 from kasaflow.operators.keys import stored_max
 from kasaflow.plans.ingest import staged_batch
 from kasaflow.plans.normalize import integrity_report
@@ -30,8 +31,8 @@ from kasaflow.sources.tables import (
     append_by_name,
     create_tables,
     read_staging,
-    spread_scan,
     table_path,
+    write_sorted,
 )
 
 DEFAULT_GENDER = "F"
@@ -52,6 +53,16 @@ def model(spark: SparkSession, folder: str) -> N.Model:
     return N.build_model(staging(spark, folder))
 
 
+def stored(df: DataFrame, name: str, order: list[str] | None = None) -> DataFrame:
+    """Writes ``df`` as table ``name`` of a new warehouse folder and returns it as stored."""
+    path = table_path(fresh_dir(df.sparkSession, "warehouse"), name)
+    if order:
+        write_sorted(df, path, order)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------------ staging reads
 
 def staging_extract(spark, folder):
@@ -77,7 +88,10 @@ def client_code_merges(spark, folder):
 # ------------------------------------------------------------ purchases and marts
 
 def build_purchases(spark, folder, run_ts=None):
-    return purchases(spark, folder, run_ts)
+    """Purchases as stored, sorted by timestamp; the skipped lines are stored beside them."""
+    warehouse = fresh_dir(spark, "warehouse")
+    purchase_rejects(spark, folder).write.parquet(table_path(warehouse, "purchase_rejects"))
+    return write_purchases(purchases(spark, folder, run_ts), warehouse)
 
 
 def purchases_for_gender(spark, folder, gender=DEFAULT_GENDER, run_ts=None):
@@ -85,11 +99,12 @@ def purchases_for_gender(spark, folder, gender=DEFAULT_GENDER, run_ts=None):
 
 
 def date_purchases(spark, folder, run_ts=None):
-    return M.date_purchases(purchases(spark, folder, run_ts))
+    return stored(M.date_purchases(purchases(spark, folder, run_ts)), "date_purchases", ["day"])
 
 
 def date_purchases_by_gender(spark, folder, run_ts=None):
-    return M.date_purchases_by_gender(purchases(spark, folder, run_ts))
+    return stored(M.date_purchases_by_gender(purchases(spark, folder, run_ts)),
+                  "date_purchases_by_gender", ["day", "gender"])
 
 
 def revenue_total(spark, folder, run_ts=None):
@@ -123,39 +138,39 @@ def approx_price_quantiles(spark, folder):
 # ------------------------------------------------------------ normalised tables
 
 def build_branches(spark, folder):
-    return N.build_branches(staging(spark, folder))
+    return stored(N.build_branches(staging(spark, folder)), "branches")
 
 
 def build_salesmen(spark, folder):
     t = staging(spark, folder)
-    return N.build_salesmen(t, N.build_branches(t))
+    return stored(N.build_salesmen(t, N.build_branches(t)), "salesmen")
 
 
 def build_clients(spark, folder):
-    return N.build_clients(staging(spark, folder))
+    return stored(N.build_clients(staging(spark, folder)), "clients")
 
 
 def build_brands(spark, folder):
-    return N.build_brands(staging(spark, folder))
+    return stored(N.build_brands(staging(spark, folder)), "brands")
 
 
 def build_categories(spark, folder):
-    return N.build_categories(staging(spark, folder))
+    return stored(N.build_categories(staging(spark, folder)), "categories")
 
 
 def build_items(spark, folder):
     t = staging(spark, folder)
-    return N.build_items(t, N.build_brands(t), N.build_categories(t))
+    return stored(N.build_items(t, N.build_brands(t), N.build_categories(t)), "items")
 
 
 def build_sales(spark, folder):
     t = staging(spark, folder)
     branches = N.build_branches(t)
-    return N.build_sales(t, N.build_clients(t), N.build_salesmen(t, branches))
+    return stored(N.build_sales(t, N.build_clients(t), N.build_salesmen(t, branches)), "sales")
 
 
 def build_sale_items(spark, folder):
-    return model(spark, folder)["sale_items"]
+    return stored(model(spark, folder)["sale_items"], "sale_items")
 
 
 def line_lookups(spark, folder):
@@ -232,6 +247,19 @@ def monthly_category_sales(spark, folder):
     return R.monthly_category_sales(model(spark, folder))
 
 
+def monthly_store_category_sales(spark, folder):
+    return R.monthly_store_category_sales(model(spark, folder))
+
+
+def basket_pairs(spark, folder):
+    return R.basket_pairs(model(spark, folder))
+
+
+def wide_sales(spark, folder):
+    """The wide sales table as stored."""
+    return stored(R.wide_sales(model(spark, folder)), "wide_sales")
+
+
 def client_repeat_rate(spark, folder):
     return R.client_repeat_rate(model(spark, folder))
 
@@ -254,7 +282,7 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of decoded workbook rows."""
-    return spread_scan(spark.read.parquet(table_path(folder, "workbook_rows")))
+    return spark.read.parquet(table_path(folder, "workbook_rows"))
 
 
 def workbook_scan(spark, folder):
@@ -273,6 +301,10 @@ def workbook_header_variants(spark, folder):
     return W.workbook_header_variants(workbook_files(spark, folder))
 
 
+def resent_workbooks(spark, folder):
+    return W.resent_workbooks(workbook_files(spark, folder), workbook_rows(spark, folder))
+
+
 def coerce_lenient(spark, folder):
     files = workbook_files(spark, folder)
     return W.coerce_lenient(W.classify_rows(files, workbook_rows(spark, folder)))
@@ -285,7 +317,8 @@ def require_rows(spark, folder):
 
 def workbook_rejects(spark, folder):
     files = workbook_files(spark, folder)
-    return W.workbook_rejects(files, W.classify_rows(files, workbook_rows(spark, folder)))
+    return stored(W.workbook_rejects(files, W.classify_rows(files, workbook_rows(spark, folder))),
+                  "rejected_rows")
 
 
 # ------------------------------------------------------------ jobs into a fresh warehouse

@@ -30,12 +30,15 @@ def local_session(cores: int = 8, app: str = "kasaflow") -> SparkSession:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
-    This is the cluster's checkpoint folder (``spark.checkpoint.dir``).  Only
-    when the session names none, one is set below the warehouse folder, which
-    is the other location every executor can reach.
+    This is the cluster's checkpoint folder (``spark.checkpoint.dir``).  A
+    local session that names none gets one below its warehouse folder; on a
+    cluster that folder may be local to each machine, so there the setting is
+    required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_kasaflow_checkpoints"
@@ -115,12 +118,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -21,10 +21,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was completed.
+
+    Spark marks a completed write with a ``_SUCCESS`` file; a folder without
+    it is what a stopped write left behind.
+    """
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def read_if_exists(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Reads table ``name`` when it has been written, else ``None``."""
+    """Reads table ``name`` when it has been written completely, else ``None``."""
     path = table_path(folder, name)
-    if not path_exists(spark, path):
+    if not is_written(spark, path):
         return None
     return spark.read.parquet(path)
 
@@ -41,30 +50,9 @@ def conform_staging(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer tasks than the session has cores.
-
-    A table stored as one unsplittable file (a single row group) is read by
-    one task; per-row parsing then runs on one core.  Such a scan is spread
-    round-robin over the default parallelism.  Large tables split into many
-    tasks anyway and pass through unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Reads a staging table (a Parquet folder or file) with the staging schema."""
-    return conform_staging(spread_scan(spark.read.schema(STAGING).parquet(path)))
-
-
-def empty_staging(spark: SparkSession) -> DataFrame:
-    """A staging table with no rows."""
-    return spark.createDataFrame([], STAGING)
+    return conform_staging(spark.read.schema(STAGING).parquet(path))
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
@@ -77,11 +65,6 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "ove
     df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
-def is_empty(df: DataFrame) -> bool:
-    """True when ``df`` has no row (stops at the first row found)."""
-    return df.isEmpty()
-
-
 def create_tables(spark: SparkSession, warehouse: str, schemas: dict) -> list[str]:
     """Creates each missing table of ``schemas`` (name to schema) as an empty table.
 
@@ -90,8 +73,8 @@ def create_tables(spark: SparkSession, warehouse: str, schemas: dict) -> list[st
     created = []
     for name, schema in schemas.items():
         path = table_path(warehouse, name)
-        if not path_exists(spark, path):
-            spark.createDataFrame([], schema).write.parquet(path)
+        if not is_written(spark, path):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
             created.append(name)
     return created
 

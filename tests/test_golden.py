@@ -1,6 +1,6 @@
 """A ten-line receipt set whose every result was derived by hand.
 
-Lines exercise the reference's quirks: a NULL gender filed as the text
+Lines exercise the rules' odd cases: a NULL gender filed as the text
 'None', a zero quantity giving an infinite average, raw blank or 'N/A'
 categories that match no cleaned category, a blank brand code, a
 salesperson name stored for two stores, and a NULL date filed under the
@@ -14,9 +14,16 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from kasaflow.operators import marts as M
+from kasaflow.operators import modeling as ML
 from kasaflow.operators import normalize as N
+from kasaflow.operators import quality as Q
+from kasaflow.operators import reports as R
 from kasaflow.operators import workbook as W
+from kasaflow.plans import marts as MJ
+from kasaflow.plans import normalize as NJ
 from rows import staging_rows
 
 D = dt.datetime
@@ -175,13 +182,60 @@ def test_decimal_and_date_text_forms(spark):
     assert got == [dt.datetime(2024, 5, 14, 14, 38, 25), dt.datetime(2024, 5, 14), None, None, None]
 
 
-def test_keep_first_store_policy_prefers_complete_tuple(spark):
-    t = staging_rows(spark, [dict(latitude=None, longitude=None), dict(id=2),
-                             dict(id=3, branchnr=2, branch="South")])
+def test_unknown_coordinates_take_the_known_ones(spark):
+    t = staging_rows(spark, [dict(latitude=None, longitude=None), dict(id=2), dict(id=3, latitude=0.0),
+                             dict(id=4, branchnr=2, branch="South")])
     with pytest.raises(N.IntegrityError):
         N.build_model(t)
-    m = N.build_model(t, on_store_conflict="keep_first")
+    m = N.build_model(t, fill_coordinates=True)
     got = rows(m["branches"], "branch_id", "branch_nr", "latitude", "longitude")
     assert got == [(1, 1, 10.0, 20.0), (2, 2, 10.0, 20.0)]
-    with pytest.raises(ValueError):
-        N.build_model(t, on_store_conflict="ignore")
+    moved = t.unionByName(staging_rows(spark, [dict(id=5, latitude=11.0)]))
+    with pytest.raises(N.IntegrityError):
+        N.build_model(moved, fill_coordinates=True)
+
+
+def test_any_receipt_number_finds_its_sale(spark):
+    # Made-up receipt number with a control character, and lines without keys.
+    t = staging_rows(spark, [dict(ficheno="\0null:1"), dict(id=2, ficheno=None), dict(id=3, itemcode=None),
+                             dict(id=4, clientcode=None)])
+    spark.conf.set("kasaflow.broadcast.maxRows", "0")
+    try:
+        m = N.build_model(t)
+        found = rows(N.line_lookups(t, m), "id", "sale_id", "item_id", "client_id")
+        lost = rows(R.unmatched_lines(t, m), "id", "reason")
+    finally:
+        spark.conf.unset("kasaflow.broadcast.maxRows")
+    assert [r[0] for r in found] == [1, 2, 3, 4] and None not in found[0] and found[1][1] is None
+    assert lost == [(2, "no_receipt_key"), (3, "no_itemcode")]
+
+
+def test_undated_purchases_are_split_over_files(spark, tmp_path):
+    lines = [dict(id=i, date_=None if i % 2 else D(2024, 1, 1 + i % 28)) for i in range(4000)]
+    stored = MJ.write_purchases(M.build_purchases(staging_rows(spark, lines)), str(tmp_path))
+    sizes = stored.groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert sizes.max() < 2 * sizes.mean() and sizes.sum() == 4000
+    file = F.input_file_name().alias("f")
+    spans = stored.groupBy(file).agg(F.min("timestamp"), F.max("timestamp")).orderBy("f").collect()
+    assert all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_a_half_written_table_is_written_again(spark, tmp_path):
+    t = staging_rows(spark, [dict(), dict(id=2, branchnr=2, branch="South")])
+    (tmp_path / "branches.parquet" / "_temporary").mkdir(parents=True)
+    counts = dict(NJ.normalize(t, str(tmp_path)).collect())
+    assert counts["branches"] == 2 and counts["sale_items"] >= 1
+
+
+def test_profile_of_an_empty_table_lists_every_column(spark):
+    got = Q.data_quality_profile(staging_rows(spark, [dict()]).limit(0)).collect()
+    assert len(got) == 26 and all(r["rows"] == r["distinct_count"] == 0 for r in got)
+
+
+def test_every_customer_gets_a_segment_and_a_gender(spark):
+    lines = [dict(id=i, clientcode=c, gender="FM"[i % 2], price=float(i), category_name1="odd`name")
+             for i, c in enumerate(["1", "2", "3", "4", "X5", "K-6"])]
+    lines += [dict(id=10, clientcode="Y7", gender=None, price=None), dict(id=11, clientcode="007", gender=None)]
+    t = staging_rows(spark, lines)
+    assert {r[0] for r in ML.client_segments(t, k=2).collect()} == {"1", "2", "3", "4", "X5", "K-6", "Y7", "7"}
+    assert {r[0] for r in ML.gender_inference(t).collect()} == {"Y7", "007"}

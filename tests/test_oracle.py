@@ -17,6 +17,11 @@ from kasaflow.plans import runs
 
 # (query function, reference SQL, columns left out of the comparison)
 CASES = {
+    "monthly_store_category_sales": (runs.monthly_store_category_sales,
+                                     R.MONTHLY_STORE_CATEGORY_SALES_SQL, ()),
+    "basket_pairs": (runs.basket_pairs, R.BASKET_PAIRS_SQL, ()),
+    "wide_sales": (runs.wide_sales, R.WIDE_SALES_SQL, ("sale_item_id",)),
+    "resent_workbooks": (runs.resent_workbooks, W.RESENT_WORKBOOKS_SQL, ()),
     "staging_extract": (runs.staging_extract, M.STAGING_EXTRACT_SQL, ()),
     "amount_price_gender": (runs.amount_price_gender, M.AMOUNT_PRICE_GENDER_SQL, ()),
     "coerce_strict": (runs.coerce_strict, M.COERCE_STRICT_SQL, ()),
