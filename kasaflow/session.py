@@ -85,6 +85,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so lost executors cost no recomputation.
+
+    Spark removes the files with the DataFrame if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
