@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasaflow.llm.text import Texts, chunks, find_words, hash_ranges
+from kasaflow.session import checkpointed
 
 TARGET_ROWS = 20_000
 WORD_SHARE = 1e-5
@@ -94,7 +95,7 @@ def _counts(docs: DataFrame, keys_of) -> DataFrame:
 
 def _frequent(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys that hold at least ``share`` of all counts (twice at least), with both totals."""
-    counts = counts.checkpoint()
+    counts = checkpointed(counts)
     total, target = counts.agg(F.sum(F.col("target") + F.col("background")), F.sum("target")).first()
     total, target = total or 0, target or 0
     kept = (counts.where(F.col("target") + F.col("background") >= F.lit(max(2.0, share * total))).toArrow()

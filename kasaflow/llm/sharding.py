@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasaflow.llm.running import add_running_total, block_totals, blocks_for
+from kasaflow.session import checkpointed
 
 SHARDS = 16
 PIECES = 256
@@ -50,10 +51,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     spark = docs.sparkSession
     keyed = (docs.withColumn("_k1", F.xxhash64("text")).withColumn("_k2", F.xxhash64(F.lit(1), "text"))
              .withColumn("_order", F.xxhash64("doc_id")))
-    groups = (keyed.select("_k1", "_k2", F.coalesce(F.octet_length("text"), F.lit(0)).alias("b"),
+    groups = checkpointed(keyed.select("_k1", "_k2", F.coalesce(F.octet_length("text"), F.lit(0)).alias("b"),
                            F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("w"))
               .groupBy("_k1", "_k2").agg(F.sum("b").alias("bytes"), F.sum("w").alias("words"),
-                                         F.count(F.lit(1)).alias("rows"))).checkpoint()
+                                         F.count(F.lit(1)).alias("rows")))
     total = groups.agg(*[F.sum(d).alias(d) for d in DIMENSIONS]).first()
     n_rows = total["rows"] or 0
     bundles = shards * PIECES
