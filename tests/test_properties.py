@@ -84,7 +84,7 @@ def test_plans_avoid_slow_operators(spark, name):
 
 
 def test_mart_scan_is_pruned_and_filtered(spark):
-    plan = _plan(runs.date_purchases(spark, data_dir("sf0.001")))
+    plan = _plan(M.date_purchases(runs.purchases(spark, data_dir("sf0.001"))))
     assert "ReadSchema: struct<date_:timestamp_ntz,amount:double,price:double,clientcode:string>" in plan
     assert "PushedFilters: [IsNotNull(price), IsNotNull(amount)]" in plan
 
