@@ -87,11 +87,18 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so lost executors cost no recomputation.
 
-    Spark removes the files with the DataFrame if
+    The shuffle files that led to it are removed at once.  Spark removes the stored files with the DataFrame if
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    scratch_root(spark)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint()  # a DataFrame takes this setting when it is made
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _delete(spark: SparkSession, path: str) -> None:
