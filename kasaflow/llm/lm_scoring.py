@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasaflow.llm.text import Texts, chunks, find_words, hash_ranges
+from kasaflow.operators.keys import lookup_join
 from kasaflow.session import checkpointed
 
-TARGET_ROWS = 20_000
 WORD_SHARE = 1e-5
 BIGRAM_SHARE = 1e-6
 BIGRAM_WEIGHT = 0.7
@@ -128,16 +128,12 @@ class ModelPair:
         return n_words, np.array(out)
 
 
-def fit_models(docs: DataFrame, target_ids: DataFrame, target_rows: int = TARGET_ROWS) -> ModelPair:
-    """Fits both models on all of ``docs``.
-
-    The target is at most ``target_rows`` of the documents in ``target_ids``,
-    chosen by a hash of their id; all other documents are background.
-    """
-    chosen = (target_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows).withColumn("is_target", F.lit(True)))
-    marked = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left")
-              .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target")))
+def fit_models(docs: DataFrame, target_ids: DataFrame) -> ModelPair:
+    """Fits both models on all of ``docs``: the target on those in ``target_ids``, the background on all others."""
+    targets = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id IS NOT NULL").distinct()
+    marked = (lookup_join(docs.select("doc_id", "text").where("text IS NOT NULL"), targets, "doc_id", "target_id",
+                          "left", ["text"])
+              .select("text", F.col("target_id").isNotNull().alias("is_target")))
 
     def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         words = find_words(texts)
