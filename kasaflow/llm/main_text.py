@@ -5,8 +5,9 @@ footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are dropped by their tags, roles and class names.  Every paragraph
 left passes points for its length and commas to the elements around it, the
 farther the fewer, and an element's points are discounted by its share of
-link text.  The best element is kept, widened to the article around it, with
-the siblings that score well themselves.
+link text.  The best element is kept, widened to the article around it.  Outside
+an article its siblings are kept too if they hold paragraphs and few links,
+or score well themselves.
 
 Blocks keep the page's order.  Within a block white space becomes one space;
 blocks are joined by an empty line.
@@ -57,7 +58,9 @@ _NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _COMMAS = re.compile("[,،、，]")
 
 MIN_PARAGRAPH = 25
+#: Siblings of the best element with more links than the second share need the first share of its score.
 SIBLING_SHARE = 0.2
+LINK_SHARE = 0.25
 
 
 def named_beside(attrs: list[tuple[str, str | None]], words: frozenset[str] = BESIDE) -> bool:
@@ -211,9 +214,15 @@ def main_blocks(blocks: list[tuple[str, Element, int]]) -> list[str]:
     if best.tag not in ("article", "main"):
         enough = max(1.0, SIBLING_SHARE * value[id(best)])
         kept |= {k for k, e in containers.items() if e.parent is best.parent and value[k] >= enough}
-        for text, holder, links in blocks:  # headings and paragraphs beside the best container
-            if holder.parent is best.parent and holder.tag in PARAGRAPHS and links < 0.25 * len(text):
-                kept.add(id(holder))
+        for text, holder, links in blocks:  # paragraphs beside the best container, however few, but no lists of links
+            sibling = next((e for e in holder.around() if e.parent is best.parent), None)
+            if sibling is None or holder.tag not in PARAGRAPHS and len(text) < MIN_PARAGRAPH:
+                continue
+            if sibling.tag in PARAGRAPHS:
+                if links < LINK_SHARE * len(text):
+                    kept.add(id(holder))
+            elif sibling.links < LINK_SHARE * sibling.text:
+                kept.add(id(sibling))
     return [text for text, holder, _ in blocks if any(id(e) in kept for e in holder.around())]
 
 
