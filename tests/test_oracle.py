@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from folders import data_dir
 from kasaflow.operators import marts as M
 from kasaflow.operators import normalize as N
 from kasaflow.operators import quality as Q

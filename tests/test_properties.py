@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from kasaflow.operators import marts as M
 from kasaflow.operators import normalize as N
 from kasaflow.operators import quality as Q

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
-from conftest import data_dir
+from folders import data_dir
 from kasaflow.operators import marts as M
 from kasaflow.operators import sketches as S
 from kasaflow.plans import runs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from kasaflow.operators import normalize as N
 from kasaflow.operators.keys import hot_keys, lookup_join
 from kasaflow.plans import runs
