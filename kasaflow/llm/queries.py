@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 
 from kasaflow.llm import chat
 from kasaflow.llm.decontamination import find_benchmark_text, index_benchmark
+from kasaflow.llm.filter_audit import audit_filters
 from kasaflow.llm.language_id import fit_language_model, predict_language
 from kasaflow.llm.lm_scoring import fit_models, score_documents
 from kasaflow.llm.main_text import main_text
 from kasaflow.llm.mixing import mix_sources
 from kasaflow.llm.near_duplicates import duplicate_groups
+from kasaflow.llm.passage_quality import fit_passage_model, score_quality
+from kasaflow.llm.phrases import collocations
 from kasaflow.llm.quality import COUNTS, fit_quality_model, judge_quality
 from kasaflow.llm.sharding import shard_documents
+from kasaflow.llm.text_filters import FILTERS, failed_filters
 from kasaflow.llm.token_counts import token_count
 
 #: Texts with more tokens than this don't fit a training sequence.
 SEQUENCE_TOKENS = 2048
+#: Documents with a lower quality score are predicted to be bad.
+LEAST_QUALITY = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,3 +128,28 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("matches.items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
                         (F.col("matches.n_hit") > 0).alias("contaminated"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_passage_model(docs, table(spark, folder, "labels").where(~held_out))
+    return (score_quality(docs, model, "score")
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    F.when(F.col("score") >= LEAST_QUALITY, 1).otherwise(0).alias("predicted")))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that belong together in each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and how many good and toxic documents."""
+    docs = table(spark, folder, "documents").withColumn("part", F.coalesce("source", F.lit("")))
+    marks = (table(spark, folder, "labels").groupBy("doc_id")
+             .agg((F.max(F.when(F.col("quality") == 1, 1).otherwise(0))
+                   + F.max(F.when(F.col("toxic") == 1, 2).otherwise(0))).alias("marked")))
+    rows = failed_filters(docs, "part").join(marks, "doc_id", "left").fillna(0, ["marked"])
+    return audit_filters(rows, FILTERS, ["good", "toxic"])
