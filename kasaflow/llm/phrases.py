@@ -36,9 +36,9 @@ REPORTED = 2_000
 COVERED_PERCENT = 50
 
 MAP_BITS = 28
-PART_BYTES = 64_000_000
-KEYS_HELD = 4_000_000
-CHUNK_BYTES = 2_000_000
+PART_BYTES = 8_000_000
+KEYS_HELD = 2_000_000
+CHUNK_BYTES = 1_000_000
 #: Tasks among which the phrases of one language are ranked first.
 SLOTS = 64
 
