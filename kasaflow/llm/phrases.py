@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasaflow.llm.text import Texts, chunks, find_words, hash_ranges, hash_windows, mix
-from kasaflow.operators.keys import lookup_join
 from kasaflow.session import checkpointed
 
 MAX_WORDS = 3
@@ -40,7 +39,9 @@ PART_BYTES = 8_000_000
 KEYS_HELD = 2_000_000
 CHUNK_BYTES = 1_000_000
 #: Tasks among which the phrases of one language are ranked first.
-SLOTS = 64
+SLOTS = 16
+#: A part that makes up one of this many words is sent to every task.
+COMMON_PARTS = 1_000
 
 _BYTES = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -175,6 +176,20 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARD
             .where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
+def _with_part_counts(parts: DataFrame, phrases: DataFrame, totals: DataFrame) -> DataFrame:
+    """``parts`` plus the count ``n`` of each ``part``.
+
+    Parts that make up a thousandth of all words, of which there are at most a
+    thousand for each number of words, stand in the most rows and go to every
+    task.  The others are joined by a shuffle.
+    """
+    known = phrases.select("lang", F.col("phrase").alias("part"), "n")
+    n_words = totals.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(known.where(F.col("n") * COMMON_PARTS >= n_words))
+    rare = parts.join(common, ["lang", "part"], "left_anti").join(known, ["lang", "part"])
+    return parts.join(common, ["lang", "part"]).unionByName(rare)
+
+
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED,
                  covered_percent: int = COVERED_PERCENT, shards: int = SHARDS, max_words: int = MAX_WORDS) -> DataFrame:
     """The ``reported`` best phrases of two or more words for each ``lang``.
@@ -185,23 +200,25 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
     number of words in the language.
     """
     counts = checkpointed(phrase_counts(docs, least, shards, max_words))
-    key = lambda phrase: F.concat(phrase, F.lit("\n"), "lang")  # no phrase has a line break
-    words = F.split("phrase", " ")
-    cuts = (counts.where("phrase != ''").select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
-            .where("size(words) > 1").select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")))
-    join = lambda start, length: F.array_join(F.slice("words", start, length), " ")
-    parts = cuts.select("lang", "phrase", "a", "k", F.explode(F.array(
-        F.struct(F.lit(True).alias("left"), join(F.lit(1), F.col("k")).alias("part"), (F.size("words") - F.col("k") == 1).alias("longest")),
-        F.struct(F.lit(False).alias("left"), join(F.col("k") + 1, F.size("words") - F.col("k")).alias("part"), (F.col("k") == 1).alias("longest")),
-    )).alias("p")).select("lang", "phrase", "a", "k", "p.*").withColumn("part_key", key(F.col("part")))
-    known = counts.where("phrase != ''").select(key(F.col("phrase")).alias("key"), F.col("n").alias("part_n"))
-    counted = lookup_join(parts, known, "part_key", "key", salt_columns=["phrase"])
-
-    exact = lambda c: F.col(c).cast("decimal(14,0)")
-    score = F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * exact("a") * exact("a"), exact("l") * exact("r"))
-    scored = (counted.groupBy("lang", "phrase", "a", "k")
-              .agg(F.max(F.when(F.col("left"), F.col("part_n"))).alias("l"), F.max(F.when(~F.col("left"), F.col("part_n"))).alias("r"))
-              .groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    totals, phrases = counts.where("phrase = ''").select("lang", "n"), counts.where("phrase != ''")
+    cuts = (phrases.select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).where("size(words) > 1"))
+    side = lambda name, start, length, longest: F.struct(
+        F.lit(name).alias("side"), F.array_join(F.slice("words", start, length), " ").alias("part"), longest.alias("longest"))
+    rest = F.size("words") - F.col("k")
+    parts = cuts.select("lang", "phrase", "a", "k", F.inline(F.array(
+        side("l", F.lit(1), F.col("k"), rest == 1), side("r", F.col("k") + 1, rest, F.col("k") == 1))))
+
+    exact = lambda c: c.cast("decimal(14,0)")
+    score = lambda l, r: F.call_function(
+        "div", F.lit(1_000_000).cast("decimal(7,0)") * exact(F.col("a")) * exact(F.col("a")), exact(l) * exact(r))
+    of = lambda k, name: F.max(F.when((F.col("k") == k) & (F.col("side") == name), F.col("n"))).alias(f"{name}{k}")
+    ks = range(1, max_words)
+    each_cut = (F.struct(score(F.col(f"l{k}"), F.col(f"r{k}")).alias("score"), F.lit(k).alias("k"),
+                         F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in ks)
+    scored = (_with_part_counts(parts, phrases, totals).groupBy("lang", "phrase")
+              .agg(F.max("a").alias("a"), *(of(k, name) for k in ks for name in "lr"))
+              .withColumn("cut", F.array_min(F.filter(F.array(*each_cut), lambda c: c["score"].isNotNull())))
               .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     longer = (parts.where("longest AND part LIKE '% %'").groupBy("lang", F.col("part").alias("phrase"))
               .agg(F.max("a").alias("longer")))
@@ -214,5 +231,5 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
             .where(F.col("rank") <= reported)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
             .where(F.col("rank") <= reported))
-    return (best.join(counts.where("phrase = ''").select("lang", "n"), "lang")
+    return (best.join(totals, "lang")
             .select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"))
