@@ -5,6 +5,8 @@ text and whose price and amount are present, default a NULL gender to the
 text ``'None'`` and a NULL date to ``run_ts``, and cut dates to the second.
 The marts are two partial-then-final aggregations, one shuffle each on the
 group key; revenue queries are single aggregations.
+
+``run_ts`` is the time of the run unless the caller gives another one.
 """
 
 from __future__ import annotations
@@ -24,9 +26,8 @@ from kasaflow.functions import (
     whole_second,
 )
 
-# The timestamp that replaces a missing receipt date unless the caller
-# passes another one.  A fixed value keeps reruns repeatable and files
-# undated lines under one unmistakable day instead of the day of the run.
+# A timestamp for lines without a receipt date that keeps reruns repeatable and
+# files these lines under one unmistakable day instead of the day of the run.
 UNDATED_LINE_TS = _dt.datetime(2030, 1, 1, 0, 0, 0)
 
 PURCHASE_COLUMNS = ["clientcode", "gender", "price", "amount", "timestamp"]
@@ -65,7 +66,7 @@ def purchase_rejects(staging: DataFrame) -> DataFrame:
 
 def _ts(run_ts):
     if run_ts is None:
-        run_ts = UNDATED_LINE_TS
+        return whole_second(F.localtimestamp())
     return run_ts if isinstance(run_ts, Column) else ntz_literal(run_ts)
 
 

@@ -13,7 +13,7 @@ Staged and rejected rows therefore always add up to the rows read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasaflow.functions import decimal_text, integer_text, missing_to_null, parse_timestamp_text
@@ -109,7 +109,7 @@ def classify_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     ``'bad_value'`` (some cell of the file outside client code, price and
     amount does not parse, so the whole file is left out), else the first
     of ``'clientcode'``, ``'price'``, ``'amount'`` that is present but does
-    not parse.
+    not parse.  A file's rows meet in one task, so that cells are typed once.
     """
     n_files = files.count()
     req = broadcast_if_small(required_columns(files).where(F.col("readable"))
@@ -123,17 +123,13 @@ def classify_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     bad_cell = F.lit(False)
     for c in others:
         bad_cell = bad_cell | (F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull())
-    typed = typed.withColumn("_bad_cell", bad_cell)
-    bad_files = broadcast_if_small(
-        typed.where(F.col("ok") & F.col("_bad_cell")).select("file_name").distinct()
-        .withColumn("_bad_file", F.lit(True)), bound=n_files)
-    typed = typed.join(bad_files, "file_name", "left")
+    typed = typed.withColumn("_bad_file", F.max(bad_cell).over(Window.partitionBy("file_name")))
 
     def fails(c):
         return F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
 
     outcome = (F.when(~F.col("ok"), F.lit("missing_columns"))
-               .when(F.col("_bad_file").isNotNull(), F.lit("bad_value"))
+               .when(F.col("_bad_file"), F.lit("bad_value"))
                .when(fails("clientcode"), F.lit("clientcode"))
                .when(fails("price"), F.lit("price"))
                .when(fails("amount"), F.lit("amount"))

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kasaflow.plans.ingest import staged_batch, workbook_ingest
+from kasaflow.operators import workbook as W
+from kasaflow.plans.ingest import append_to_staging
 from kasaflow.plans.marts import MART_TABLES, refresh_marts
-from kasaflow.plans.normalize import normalize, require_consistent_stores
+from kasaflow.plans.normalize import normalize
 from kasaflow.schemas import NORMALIZED_ORDER
-from kasaflow.sources.tables import is_written, read_staging, read_table, table_path
+from kasaflow.session import materialize, scratch_scope
+from kasaflow.sources.tables import conform_staging, is_written, read_staging, read_table, table_path
 
 
 def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse: str,
                run_ts=None) -> DataFrame:
     """Runs the whole daily flow in one Spark application.
 
-    1. Classify the folder's rows; fail before writing when none is valid, or
-       when a store number gets two different names, places or coordinates.
-    2. Write the rejected rows and append the valid ones to staging.
-    3. Normalise the new staging into the eight tables (checks first).
+    1. Classify the folder's rows; fail before writing when none is valid.
+    2. Normalise staging and the valid rows together into the eight tables.
+       All checks (stores, keys, references, genders) come before the first
+       write, so a batch that fails one leaves every table as it was.
+    3. Append the valid rows to staging and write the rejected ones.
     4. Replace purchases and both daily marts, recording the lines the
        purchases build skips in ``purchase_rejects``.
 
@@ -28,13 +31,17 @@ def retail_etl(files: DataFrame, rows: DataFrame, staging_path: str, warehouse:
     of the store's other lines.
     """
     spark = files.sparkSession
-    batch = staged_batch(files, rows)
-    if is_written(spark, staging_path):
-        batch = read_staging(spark, staging_path).unionByName(batch)
-    require_consistent_stores(batch, warehouse)
-    workbook_ingest(files, rows, staging_path, table_path(warehouse, "rejected_rows"))
+    with scratch_scope(spark):
+        classified = materialize(W.classify_rows(files, rows), "classified")
+        lenient = W.coerce_lenient(classified)
+        W.require_rows(lenient)
+        lines = conform_staging(lenient)
+        if is_written(spark, staging_path):
+            lines = read_staging(spark, staging_path).unionByName(lines)
+        normalize(lines, warehouse, fill_coordinates=True)
+        W.workbook_rejects(files, classified).write.mode("overwrite").parquet(table_path(warehouse, "rejected_rows"))
+        append_to_staging(lenient, staging_path)
     staging = read_staging(spark, staging_path)
-    normalize(staging, warehouse, fill_coordinates=True)
     refresh_marts(staging, warehouse, run_ts, table_path(warehouse, "purchase_rejects"))
     counts = [("temp_data", staging.count()),
               ("rejected_rows", read_table(spark, warehouse, "rejected_rows").count())]

@@ -22,6 +22,7 @@ from kasaflow.operators import workbook as W
 from kasaflow.plans.marts import refresh_marts as refresh_marts_job
 from kasaflow.plans.marts import write_purchases
 from kasaflow.operators.keys import stored_max
+from kasaflow.plans import ingest
 from kasaflow.plans.ingest import staged_batch
 from kasaflow.plans.normalize import integrity_report
 from kasaflow.plans.normalize import normalize as normalize_job
@@ -43,7 +44,7 @@ def staging(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(spark, table_path(folder, "temp_data"))
 
 
-def purchases(spark: SparkSession, folder: str, run_ts=None) -> DataFrame:
+def purchases(spark: SparkSession, folder: str, run_ts=M.UNDATED_LINE_TS) -> DataFrame:
     """Purchases built from the folder's staging table."""
     return M.build_purchases(staging(spark, folder), run_ts)
 
@@ -87,47 +88,47 @@ def client_code_merges(spark, folder):
 
 # ------------------------------------------------------------ purchases and marts
 
-def build_purchases(spark, folder, run_ts=None):
+def build_purchases(spark, folder, run_ts=M.UNDATED_LINE_TS):
     """Purchases as stored, sorted by timestamp; the skipped lines are stored beside them."""
     warehouse = fresh_dir(spark, "warehouse")
     purchase_rejects(spark, folder).write.parquet(table_path(warehouse, "purchase_rejects"))
     return write_purchases(purchases(spark, folder, run_ts), warehouse)
 
 
-def purchases_for_gender(spark, folder, gender=DEFAULT_GENDER, run_ts=None):
+def purchases_for_gender(spark, folder, gender=DEFAULT_GENDER, run_ts=M.UNDATED_LINE_TS):
     return M.purchases_for_gender(purchases(spark, folder, run_ts), gender)
 
 
-def date_purchases(spark, folder, run_ts=None):
+def date_purchases(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return stored(M.date_purchases(purchases(spark, folder, run_ts)), "date_purchases", ["day"])
 
 
-def date_purchases_by_gender(spark, folder, run_ts=None):
+def date_purchases_by_gender(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return stored(M.date_purchases_by_gender(purchases(spark, folder, run_ts)),
                   "date_purchases_by_gender", ["day", "gender"])
 
 
-def revenue_total(spark, folder, run_ts=None):
+def revenue_total(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return M.revenue_total(purchases(spark, folder, run_ts))
 
 
-def revenue_for_gender(spark, folder, gender=DEFAULT_GENDER, run_ts=None):
+def revenue_for_gender(spark, folder, gender=DEFAULT_GENDER, run_ts=M.UNDATED_LINE_TS):
     return M.revenue_for_gender(purchases(spark, folder, run_ts), gender)
 
 
-def revenue_by_gender(spark, folder, run_ts=None):
+def revenue_by_gender(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return M.revenue_by_gender(purchases(spark, folder, run_ts))
 
 
-def monthly_revenue_by_gender(spark, folder, run_ts=None):
+def monthly_revenue_by_gender(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return M.monthly_revenue_by_gender(purchases(spark, folder, run_ts))
 
 
-def undefined_average_days(spark, folder, run_ts=None):
+def undefined_average_days(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return M.undefined_average_days(purchases(spark, folder, run_ts))
 
 
-def approx_distinct_clients_per_day(spark, folder, run_ts=None):
+def approx_distinct_clients_per_day(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return S.approx_distinct_clients_per_day(purchases(spark, folder, run_ts))
 
 
@@ -268,7 +269,7 @@ def shared_salesman_names(spark, folder):
     return R.shared_salesman_names(model(spark, folder))
 
 
-def purchases_vs_sale_items(spark, folder, run_ts=None):
+def purchases_vs_sale_items(spark, folder, run_ts=M.UNDATED_LINE_TS):
     t = staging(spark, folder)
     return R.purchases_vs_sale_items(M.build_purchases(t, run_ts), N.build_model(t))
 
@@ -285,6 +286,23 @@ def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "workbook_rows"))
 
 
+def raw_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table of incoming workbooks as raw files."""
+    return spark.read.parquet(table_path(folder, "raw_workbooks"))
+
+
+def xlsx_ingest(spark, folder):
+    """Stages the valid lines of all raw workbooks in a new staging table."""
+    warehouse = fresh_dir(spark, "warehouse")
+    return ingest.xlsx_ingest(raw_workbooks(spark, folder), table_path(warehouse, "temp_data"),
+                              table_path(warehouse, "rejected_rows"))
+
+
+def initial_load(spark, folder):
+    """Loads the workbook folder into a new, empty system."""
+    return ingest.initial_load(workbook_files(spark, folder), workbook_rows(spark, folder), fresh_dir(spark, "releases"))
+
+
 def workbook_scan(spark, folder):
     return W.workbook_scan(workbook_files(spark, folder), workbook_rows(spark, folder))
 
@@ -328,7 +346,7 @@ def normalize(spark, folder):
     return normalize_job(staging(spark, folder), fresh_dir(spark, "normalize"))
 
 
-def refresh_marts(spark, folder, run_ts=None):
+def refresh_marts(spark, folder, run_ts=M.UNDATED_LINE_TS):
     """Rebuilds purchases and marts of the folder's staging in a new warehouse folder.
 
     The skipped lines are recorded beside them in ``purchase_rejects``.
@@ -413,7 +431,7 @@ def insert_if_absent(spark, folder):
     return N.build_clients(t.unionByName(batch), stored=stored).where(F.col("client_id") > top)
 
 
-def insert_select(spark, folder, run_ts=None):
+def insert_select(spark, folder, run_ts=M.UNDATED_LINE_TS):
     """Purchases appended by name into a new purchases table whose id defaults to a UUID."""
     path = table_path(fresh_dir(spark, "purchases"), "purchases")
     create_tables(spark, path.rsplit("/", 1)[0], {"purchases": PURCHASES})
@@ -422,7 +440,7 @@ def insert_select(spark, folder, run_ts=None):
     return spark.read.parquet(path)
 
 
-def full_refresh(spark, folder, run_ts=None):
+def full_refresh(spark, folder, run_ts=M.UNDATED_LINE_TS):
     """Refreshes the marts twice into one warehouse; the second run replaces the first."""
     warehouse = fresh_dir(spark, "marts")
     refresh_marts_job(staging(spark, folder), warehouse, run_ts)

@@ -1,14 +1,14 @@
-"""A folder of ``.xlsx`` workbooks as the two workbook tables.
-
-Files are listed with Spark's ``binaryFile`` source and decoded on the
-executors (``mapInPandas``), many files per task; a workbook cannot be
-split, so parallelism comes from the number of files.  Each workbook's
-first sheet gives one ``workbook_files`` row (name, arrival time, sheet
-name, header row, size) and one ``workbook_rows`` row per data row with
-the cell texts.  Numbers are written without a trailing ``.0`` when whole,
-date-formatted cells as ``YYYY-MM-DD HH:MM:SS``, skipped cells as ``''``
-and trailing empty cells are left off.  A file that cannot be decoded gets
-a NULL sheet name and header and no rows.
+"""``.xlsx`` workbooks, from a folder or a table of their bytes, as the two workbook tables.
+
+Workbooks are decoded on the executors (``mapInPandas``), many files per
+task; a workbook cannot be split, so parallelism comes from the number of
+files.  Each workbook's first sheet in tab order gives one
+``workbook_files`` row (name, arrival time, sheet name, header row, size)
+and one ``workbook_rows`` row per data row with the cell texts.  Numbers are
+written in plain digits, date-formatted cells as ``YYYY-MM-DD HH:MM:SS`` by
+the workbook's own date system, skipped cells as ``''`` and trailing empty
+cells are left off.  A file that cannot be decoded gets a NULL sheet name
+and header and no rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -32,7 +33,12 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relati
 _M = "{" + _NS["m"] + "}"
 # Built-in number formats that display dates or times (ECMA-376, 18.8.30).
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
-_EXCEL_EPOCH = _dt.datetime(1899, 12, 30)
+# Day 0 of both date systems.  The first one counts a 29 February 1900 that
+# never was, so its days before March 1900 are one later.
+_DAY_0 = {"1900": _dt.datetime(1899, 12, 30), "1904": _dt.datetime(1904, 1, 1)}
+_FALSE_LEAP_DAY = 60
+
+ROWS_PER_BATCH = 10_000
 
 DECODED_SCHEMA = ("file_name string, received_at timestamp_ntz, sheet_name string, "
                   "header array<string>, n_bytes bigint, row_nr int, cells array<string>")
@@ -46,11 +52,16 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _string_text(item) -> str:
+    """The text of a string item, all formatted runs joined; reading aids beside it don't count."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in item.findall(path, _NS))
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(_M + "t")) for si in root.findall("m:si", _NS)]
+    return [_string_text(si) for si in root.findall("m:si", _NS)]
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -70,38 +81,44 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def _first_sheet(z: zipfile.ZipFile) -> tuple[str, str]:
+def _first_sheet(z: zipfile.ZipFile) -> tuple[str, str, _dt.datetime]:
+    """Name and file of the first sheet, and day 0 of the workbook's dates."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheet = wb.find("m:sheets/m:sheet", _NS)
     rid = sheet.get(f"{{{_REL_NS}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.iter(_PKG_REL) if r.get("Id") == rid)
     target = target.lstrip("/")
-    return sheet.get("name"), target if target.startswith("xl/") else "xl/" + target
+    settings = wb.find("m:workbookPr", _NS)
+    later = settings is not None and settings.get("date1904") in ("1", "true")
+    return sheet.get("name"), target if target.startswith("xl/") else "xl/" + target, _DAY_0["1904" if later else "1900"]
+
 
+def _date_text(days: float, day_0: _dt.datetime) -> str:
+    if day_0 == _DAY_0["1900"] and days < _FALSE_LEAP_DAY:
+        days += 1
+    return (day_0 + _dt.timedelta(seconds=round(days * 86_400))).strftime("%Y-%m-%d %H:%M:%S")
 
-def _number_text(v: str, is_date: bool) -> str:
-    x = float(v)
-    if is_date:
-        ts = _EXCEL_EPOCH + _dt.timedelta(days=x)
-        ts = ts.replace(microsecond=0) + _dt.timedelta(seconds=round(ts.microsecond / 1e6))
-        return ts.strftime("%Y-%m-%d %H:%M:%S")
-    if x.is_integer() and abs(x) < 1e15:
-        return str(int(x))
-    return repr(x)
 
+def _number_text(v: str) -> str:
+    """A number in plain digits, without a fraction if it is whole."""
+    number = Decimal(repr(float(v))) if re.search("[.eE]", v) else Decimal(v)
+    text = f"{number:f}"
+    return (text.rstrip("0").rstrip(".") if "." in text else text) or "0"
 
-def _cell_text(c, strings: list[str], dates: set[int]) -> str:
+
+def _cell_text(c, strings: list[str], dates: set[int], day_0: _dt.datetime) -> str:
     t = c.get("t", "n")
     if t == "inlineStr":
-        return "".join(x.text or "" for x in c.iter(_M + "t"))
+        item = c.find("m:is", _NS)
+        return "" if item is None else _string_text(item)
     v = c.find("m:v", _NS)
     if v is None or v.text is None:
         return ""
     if t == "s":
         return strings[int(v.text)]
     if t == "n":
-        return _number_text(v.text, int(c.get("s", "0")) in dates)
+        return _date_text(float(v.text), day_0) if int(c.get("s", "0")) in dates else _number_text(v.text)
     if t == "b":
         return "TRUE" if v.text == "1" else "FALSE"
     return v.text
@@ -111,7 +128,7 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str]]]:
     """The first sheet's name and its rows of cell texts (header first)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings, dates = _shared_strings(z), _date_styles(z)
-        name, path = _first_sheet(z)
+        name, path, day_0 = _first_sheet(z)
         rows: list[list[str]] = []
         for _, el in ET.iterparse(io.BytesIO(z.read(path))):
             if el.tag != _M + "row":
@@ -120,7 +137,7 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str]]]:
             for c in el.findall("m:c", _NS):
                 idx = _column_index(c.get("r")) if c.get("r") else len(cells)
                 cells.extend([""] * (idx - len(cells)))
-                cells.append(_cell_text(c, strings, dates))
+                cells.append(_cell_text(c, strings, dates, day_0))
             while cells and cells[-1] == "":
                 cells.pop()
             r = int(el.get("r", len(rows) + 1))
@@ -131,8 +148,9 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str]]]:
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["file_name", "received_at", "sheet_name", "header", "n_bytes", "row_nr", "cells"]
+    out = []
     for pdf in batches:
-        out = []
         for path, mtime, length, content in zip(pdf["path"], pdf["modificationTime"],
                                                  pdf["length"], pdf["content"]):
             received = pd.Timestamp(mtime).tz_localize(None) if pd.notna(mtime) else None
@@ -142,10 +160,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except Exception:
                 sheet, rows, header = None, [], None
             out.append((path, received, sheet, header, int(length), None, None))
-            for i, cells in enumerate(rows[1:], start=1):
-                out.append((path, received, None, None, None, i, cells))
-        yield pd.DataFrame(out, columns=["file_name", "received_at", "sheet_name", "header",
-                                         "n_bytes", "row_nr", "cells"])
+            out += [(path, received, None, None, None, i, cells) for i, cells in enumerate(rows[1:], start=1)]
+            if len(out) >= ROWS_PER_BATCH:
+                yield pd.DataFrame(out, columns=columns)
+                out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns)
 
 
 def decode_records(binary_files: DataFrame) -> DataFrame:
@@ -161,6 +181,13 @@ def decode_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Dat
     return decode_records(files)
 
 
+def decode_table(raw: DataFrame) -> DataFrame:
+    """File and row records of a table of workbooks (``file_name``, ``received_at``, ``content``)."""
+    return decode_records(raw.select(
+        F.col("file_name").alias("path"), F.col("received_at").alias("modificationTime"),
+        F.coalesce(F.octet_length("content"), F.lit(0)).alias("length"), "content"))
+
+
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``workbook_files`` and ``workbook_rows`` tables of decoded records."""
     files = (decoded.where(F.col("row_nr").isNull())
