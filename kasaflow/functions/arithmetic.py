@@ -23,3 +23,14 @@ def revenue(amount: str | Column = "amount", price: str | Column = "price") -> C
     a = F.col(amount) if isinstance(amount, str) else amount
     p = F.col(price) if isinstance(price, str) else price
     return a * p
+
+
+def exact_sum(c: str | Column) -> Column:
+    """The sum of a column of doubles as they are written in decimals.
+
+    It doesn't depend on the order of rows, and amounts that cancel out give
+    exactly 0.  Where a value is too large for this, doubles are added.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    written = col.try_cast("decimal(38,12)")
+    return (F.when(F.count(written) == F.count(col), F.try_sum(written).cast("double")).otherwise(F.sum(col)))

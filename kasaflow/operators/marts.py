@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kasaflow.functions import (
+    exact_sum,
     ieee_divide,
     integer_text,
     month_start,
@@ -93,7 +94,7 @@ def purchases_for_gender(purchases: DataFrame, gender: str) -> DataFrame:
 
 def _day_sums(purchases: DataFrame, *keys):
     return (purchases.groupBy(start_of_day("timestamp").alias("day"), *keys)
-            .agg(F.sum("amount").alias("date_amount"), F.sum("price").alias("date_price")))
+            .agg(exact_sum("amount").alias("date_amount"), exact_sum("price").alias("date_price")))
 
 
 def date_purchases(purchases: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def monthly_revenue_by_gender(purchases: DataFrame) -> DataFrame:
 def undefined_average_days(purchases: DataFrame) -> DataFrame:
     """Day and gender groups whose quantity sums to exactly zero."""
     s = (purchases.groupBy(start_of_day("timestamp").alias("day"), "gender")
-         .agg(F.sum("amount").alias("date_amount"), F.sum("price").alias("date_price"),
+         .agg(exact_sum("amount").alias("date_amount"), exact_sum("price").alias("date_price"),
               F.count(F.lit(1)).alias("purchases")))
     kind = (F.when(F.col("date_price") == 0, F.lit("nan"))
             .when(F.col("date_price") > 0, F.lit("positive_infinity"))

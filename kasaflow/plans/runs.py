@@ -22,7 +22,7 @@ from kasaflow.operators import workbook as W
 from kasaflow.plans.marts import refresh_marts as refresh_marts_job
 from kasaflow.plans.marts import write_purchases
 from kasaflow.operators.keys import stored_max
-from kasaflow.plans import ingest
+from kasaflow.plans import daily, ingest
 from kasaflow.plans.ingest import staged_batch
 from kasaflow.plans.normalize import integrity_report
 from kasaflow.plans.normalize import normalize as normalize_job
@@ -303,6 +303,13 @@ def initial_load(spark, folder):
     return ingest.initial_load(workbook_files(spark, folder), workbook_rows(spark, folder), fresh_dir(spark, "releases"))
 
 
+def marts_new_batch(spark, folder, run_ts=M.UNDATED_LINE_TS):
+    """Adds the workbook folder to purchases and marts that were stored from staging."""
+    warehouse = fresh_dir(spark, "warehouse")
+    daily.add_lines(staging(spark, folder), warehouse, "staging", run_ts)
+    return daily.add_workbooks(workbook_files(spark, folder), workbook_rows(spark, folder), warehouse, "workbooks", run_ts)
+
+
 def workbook_scan(spark, folder):
     return W.workbook_scan(workbook_files(spark, folder), workbook_rows(spark, folder))
 
