@@ -187,8 +187,8 @@ DATE_PURCHASES_SQL = f"""
 SELECT gen_random_uuid()::VARCHAR AS id, day, date_amount, date_price,
        CASE WHEN date_amount = 0 THEN date_price * 'inf'::DOUBLE ELSE date_price / date_amount END
          AS average_price
-FROM (SELECT CAST(date_trunc('day', "timestamp") AS TIMESTAMP) AS day, sum(amount) AS date_amount,
-             sum(price) AS date_price
+FROM (SELECT CAST(date_trunc('day', "timestamp") AS TIMESTAMP) AS day, sum(amount::DECIMAL(30, 10))::DOUBLE AS date_amount,
+             sum(price::DECIMAL(30, 10))::DOUBLE AS date_price
       FROM ({PURCHASES_SQL}) GROUP BY 1)
 """
 
@@ -197,7 +197,7 @@ SELECT gen_random_uuid()::VARCHAR AS id, gender, day, date_amount, date_price,
        CASE WHEN date_amount = 0 THEN date_price * 'inf'::DOUBLE ELSE date_price / date_amount END
          AS average_price
 FROM (SELECT CAST(date_trunc('day', "timestamp") AS TIMESTAMP) AS day, gender,
-             sum(amount) AS date_amount, sum(price) AS date_price
+             sum(amount::DECIMAL(30, 10))::DOUBLE AS date_amount, sum(price::DECIMAL(30, 10))::DOUBLE AS date_price
       FROM ({PURCHASES_SQL}) GROUP BY 1, 2)
 """
 
@@ -225,7 +225,7 @@ SELECT day, gender, purchases, date_price,
        CASE WHEN date_price = 0 THEN 'nan' WHEN date_price > 0 THEN 'positive_infinity'
             ELSE 'negative_infinity' END AS kind
 FROM (SELECT CAST(date_trunc('day', "timestamp") AS TIMESTAMP) AS day, gender,
-             sum(amount) AS date_amount, sum(price) AS date_price, count(*) AS purchases
+             sum(amount::DECIMAL(30, 10))::DOUBLE AS date_amount, sum(price::DECIMAL(30, 10))::DOUBLE AS date_price, count(*) AS purchases
       FROM ({PURCHASES_SQL}) GROUP BY 1, 2)
 WHERE date_amount = 0
 """

@@ -89,3 +89,14 @@ def add_workbooks(files: DataFrame, rows: DataFrame, warehouse: str, batch: str,
     return (read_daily(spark, warehouse, "date_purchases_by_gender").join(F.broadcast(changed), "day", "left")
             .select("day", "gender", "date_amount", "date_price", "average_price",
                     F.coalesce("changed", F.lit(False)).alias("changed")))
+
+
+# Reference SQL (DuckDB, over views ``temp_data``, ``workbook_files`` and
+# ``workbook_rows``): the mart over staging and the batch together.
+MARTS_NEW_BATCH_SQL = f"""
+WITH batch AS ({W.COERCE_LENIENT_SQL}), added AS (SELECT * FROM ({M.PURCHASES_SQL.replace("temp_data", "batch")})),
+staged AS (FROM temp_data UNION ALL BY NAME SELECT * EXCLUDE (file_name, row_nr) FROM batch)
+SELECT day, gender, date_amount, date_price, average_price,
+       day IN (SELECT date_trunc('day', "timestamp") FROM added) AS changed
+FROM ({M.DATE_PURCHASES_BY_GENDER_SQL.replace("temp_data", "staged")})
+"""

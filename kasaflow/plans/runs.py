@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kasaflow.operators import baskets as B
+from kasaflow.operators import duplicates as D
 from kasaflow.operators import marts as M
 from kasaflow.operators import modeling as ML
 from kasaflow.operators import normalize as N
+from kasaflow.operators import prices as P
 from kasaflow.operators import quality as Q
 from kasaflow.operators import reports as R
 from kasaflow.operators import sketches as S
@@ -274,6 +277,33 @@ def purchases_vs_sale_items(spark, folder, run_ts=M.UNDATED_LINE_TS):
     return R.purchases_vs_sale_items(M.build_purchases(t, run_ts), N.build_model(t))
 
 
+# ------------------------------------------------------------ prices, customers and baskets
+
+def price_change_history(spark, folder):
+    return P.price_change_history(staging(spark, folder))
+
+
+def batch_price_check(spark, folder):
+    lines = W.coerce_lenient(W.classify_rows(workbook_files(spark, folder), workbook_rows(spark, folder)))
+    return P.batch_price_check(lines, price_change_history(spark, folder))
+
+
+def client_duplicates(spark, folder):
+    return D.client_duplicates(N.build_clients(staging(spark, folder)))
+
+
+def item_rules(spark, folder):
+    return B.item_rules(B.receipt_items(model(spark, folder)))
+
+
+def item_recommendations(spark, folder):
+    """Five further items for every customer, with codes and names."""
+    m = model(spark, folder)
+    return (B.recommend_items(B.purchase_counts(m), m["clients"]).join(m["clients"].select("client_id", "client_code"), "client_id")
+            .join(m["items"].select("item_id", "item_code", "item_name"), "item_id")
+            .select("client_code", "rank", "item_code", "item_name", "score"))
+
+
 # ------------------------------------------------------------ workbook folder
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,15 +8,19 @@ from compare import assert_same, duck
 from folders import data_dir
 from kasaflow.operators import marts as M
 from kasaflow.operators import normalize as N
+from kasaflow.operators import prices as P
 from kasaflow.operators import quality as Q
 from kasaflow.operators import reports as R
 from kasaflow.operators import workbook as W
+from kasaflow.plans import daily as DJ
 from kasaflow.plans import marts as MJ
 from kasaflow.plans import normalize as NJ
 from kasaflow.plans import runs
 
 # (query function, reference SQL, columns left out of the comparison)
 CASES = {
+    "price_change_history": (runs.price_change_history, P.PRICE_CHANGE_HISTORY_SQL, ()),
+    "marts_new_batch": (runs.marts_new_batch, DJ.MARTS_NEW_BATCH_SQL, ()),
     "monthly_store_category_sales": (runs.monthly_store_category_sales,
                                      R.MONTHLY_STORE_CATEGORY_SALES_SQL, ()),
     "basket_pairs": (runs.basket_pairs, R.BASKET_PAIRS_SQL, ()),

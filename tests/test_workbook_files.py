@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from kasaflow.operators import workbook as W
 from kasaflow.schemas import STAGING_COLUMNS
+from kasaflow.session import path_exists
 from kasaflow.sources.workbooks import decode_workbook, read_workbook_folder
 from xlsx import write_xlsx
 
@@ -35,6 +38,43 @@ def test_decode_workbook_cells(tmp_path):
     assert rows == [["A", "B", "C", "D"], ["1", "", "x", "2.5"], ["2024-01-02 03:04:05", "t"]]
 
 
+def test_dates_follow_the_workbooks_own_system(tmp_path):
+    moments = [dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(1970, 1, 1), dt.datetime(2023, 5, 1, 7, 0, 1)]
+    for date1904 in (False, True):
+        path = str(tmp_path / f"{date1904}.xlsx")
+        write_xlsx(path, [["A", "B", "C"], moments], date1904=date1904)
+        assert decode_workbook(open(path, "rb").read())[1][1] == [str(m) for m in moments]
+
+
+def test_numbers_are_written_in_plain_digits(tmp_path):
+    path = str(tmp_path / "n.xlsx")
+    write_xlsx(path, [["A"] * 7, [12, 12.0, 0.1, 1e-7, 2.5e20, 1234567890123456789, -3.50]])
+    assert decode_workbook(open(path, "rb").read())[1][1] == [
+        "12", "12", "0.1", "0.0000001", "250000000000000000000", "1234567890123456789", "-3.5"]
+
+
+def test_raw_workbooks_are_staged_with_their_row_numbers(spark, tmp_path):
+    from kasaflow.plans.ingest import xlsx_ingest
+    from kasaflow.session import fresh_dir
+
+    contents = [("cut.xlsx", b"PK"), ("empty.xlsx", b"")]  # deliberately corrupt, made up for the test
+    for name, rows in {"a.xlsx": [_line(1), _line(2, PRICE="2 adet"), _line(3)], "b.xlsx": [_line(4, LINENET="?")]}.items():
+        write_xlsx(str(tmp_path / name), [HEADER, *rows], date1904=name == "a.xlsx")
+        contents.append((name, (tmp_path / name).read_bytes()))
+    raw = spark.createDataFrame([(n, dt.datetime(2024, 1, 1), bytearray(c)) for n, c in contents],
+                                "file_name string, received_at timestamp_ntz, content binary")
+    staging, rejects = fresh_dir(spark, "st"), fresh_dir(spark, "rj")
+    got = {(r.file_name, r.row_nr): r.date_ for r in xlsx_ingest(raw, staging, rejects).collect()}
+    assert got == {("a.xlsx", 1): dt.datetime(2024, 5, 14, 14, 38, 25), ("a.xlsx", 3): dt.datetime(2024, 5, 14, 14, 38, 25)}
+    assert spark.read.parquet(staging).count() == 2
+    assert sorted((r.file_name, r.row_nr or 0, r.reason) for r in spark.read.parquet(rejects).collect()) == [
+        ("a.xlsx", 2, "price"), ("b.xlsx", 1, "bad_value"), ("cut.xlsx", 0, "unreadable"), ("empty.xlsx", 0, "unreadable")]
+    unused = fresh_dir(spark, "st")
+    with pytest.raises(W.NoValidRowsError):
+        xlsx_ingest(raw.where("file_name != 'a.xlsx'"), unused, fresh_dir(spark, "rj"))
+    assert not path_exists(spark, unused)
+
+
 def test_folder_to_validated_rows(spark):
     folder = tempfile.mkdtemp(prefix="kasaflow-xlsx-")
     write_xlsx(os.path.join(folder, "good.xlsx"),

@@ -20,12 +20,12 @@ def _col(i: int) -> str:
     return s
 
 
-def write_xlsx(path: str, rows: list[list], sheet: str = "Sheet1") -> None:
+def write_xlsx(path: str, rows: list[list], sheet: str = "Sheet1", date1904: bool = False) -> None:
     """Writes ``rows`` (header first) to the first sheet of a new workbook.
 
     Cells: ``str`` becomes a shared string (``("inline", s)`` an inline one),
     numbers stay numbers, ``datetime`` becomes a date-styled serial and
-    ``None`` is left out of the sheet.
+    ``None`` is left out of the sheet.  ``date1904`` counts dates from 1904.
     """
     strings: list[str] = []
     xml_rows = []
@@ -41,7 +41,7 @@ def write_xlsx(path: str, rows: list[list], sheet: str = "Sheet1") -> None:
                 strings.append(v)
                 cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
             elif isinstance(v, dt.datetime):
-                serial = (v - dt.datetime(1899, 12, 30)).total_seconds() / 86400
+                serial = (v - (dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30))).total_seconds() / 86400
                 cells.append(f'<c r="{ref}" s="1"><v>{serial!r}</v></c>')
             else:
                 cells.append(f'<c r="{ref}"><v>{v!r}</v></c>')
@@ -50,7 +50,8 @@ def write_xlsx(path: str, rows: list[list], sheet: str = "Sheet1") -> None:
     sst = "".join(f"<si><t>{escape(s)}</t></si>" for s in strings)
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>'
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}">'
+                   f'<workbookPr date1904="{int(date1904)}"/><sheets>'
                    f'<sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
