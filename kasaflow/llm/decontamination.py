@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kasaflow.llm.columns import free_name
 from kasaflow.llm.text import Texts, chunks, find_words, hash_ranges
 
 WINDOW_WORDS = 10
@@ -233,8 +234,8 @@ def match_column(text: str, docs: DataFrame, index: BenchmarkIndex, cut: bool =
 
 
 def find_benchmark_text(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """``docs`` plus ``matches``: ``n_words``, ``n_hit`` and the sorted ``items`` found."""
-    return docs.withColumn("matches", match_column("text", docs, index).dropFields("clean_text"))
+    """``docs`` plus ``matches`` (``_matches`` if taken): ``n_words``, ``n_hit`` and the sorted ``items`` found."""
+    return docs.withColumn(free_name(docs, "matches"), match_column("text", docs, index).dropFields("clean_text"))
 
 
 def remove_benchmark_text(docs: DataFrame, index: BenchmarkIndex, max_coverage: float = 0.5) -> DataFrame:

@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kasaflow.llm.columns import free_name
 from kasaflow.llm.text import Texts, chunks
 
 FIT_ROWS = 20_000
 BUCKETS = 2**16
 SIZES = (1, 2, 3, 4)
+PLACES_AT_ONCE = 600_000
 UNKNOWN = "und"
 PREDICTION = "struct<lang:string,score:double>"
 
@@ -81,11 +83,12 @@ class LanguageModel:
         total = np.tile(self.log_prior, (len(texts), 1))
         for size in SIZES:
             at, used = buckets(chars, size)
-            value = self.log_probability[at] * used[:, None]
-            before = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(value, axis=0, dtype=np.float64)))
             first = np.minimum(start[:-1], len(at))
             last = np.clip(start[1:] - size + 1, first, len(at))
-            total += before[last] - before[first]
+            for i in range(0, len(at), PLACES_AT_ONCE):  # only a very long text takes more than one turn
+                value = self.log_probability[at[i:i + PLACES_AT_ONCE]] * used[i:i + PLACES_AT_ONCE, None]
+                before = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(value, axis=0, dtype=np.float64)))
+                total += before[np.clip(last - i, 0, len(value))] - before[np.clip(first - i, 0, len(value))]
         some = np.concatenate(([0], np.cumsum(chars != 0)))
         best = total.argmax(axis=1)
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
@@ -140,7 +143,7 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, smoothing:
 
 
 def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` plus ``language``: ``lang`` and ``score``, from the text alone."""
+    """``docs`` plus ``language`` (``_language`` if taken): ``lang`` and ``score``, from the text alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(column: pa.Array) -> pa.Array:
@@ -155,4 +158,4 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], names=["lang", "score"])
 
     predict.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return docs.withColumn("language", F.arrow_udf(predict, PREDICTION)("text"))
+    return docs.withColumn(free_name(docs, "language"), F.arrow_udf(predict, PREDICTION)("text"))

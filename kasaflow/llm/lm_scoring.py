@@ -19,7 +19,8 @@ words and bigrams are counted and joined to the table.  Gains are whole
 multiples of ``1 / UNIT``, so sums don't depend on the order of rows.
 
 Defined results: NULL and wordless texts have no losses and no score.  Without
-any target document all scores are near 0.  Extra columns pass through.
+any target document all scores are near 0.  Extra columns pass through;
+a column ``lm`` that is there already stays, and the new one is ``_lm``.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kasaflow.llm.columns import free_name
 from kasaflow.llm.text import Texts, chunks, find_words, hash_ranges
 from kasaflow.operators.keys import lookup_join
 from kasaflow.session import checkpointed
@@ -244,4 +246,5 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
         for p, u in zip(parts, models.held.unknown))
     scores = sums.select("_row", F.struct("n_words", target.alias("target_loss"), background.alias("background_loss"),
                                           (target - background).alias("score")).alias("lm"))
-    return docs.withColumn("_row", row).join(scores, "_row").select(*docs.columns, "lm")
+    name = free_name(docs, "lm")
+    return docs.withColumn("_row", row).join(scores.withColumnRenamed("lm", name), "_row").select(*docs.columns, name)

@@ -207,9 +207,11 @@ def main_blocks(blocks: list[tuple[str, Element, int]]) -> list[str]:
         return []
     value = {k: e.points * (1 - e.links / max(e.text, 1)) for k, e in containers.items()}
     best = max(containers.values(), key=lambda e: value[id(e)])
-    for e in best.around():
-        if e.tag in ("article", "main"):
-            best = e
+    around = list(best.around())
+    for tag in ("article", "main"):  # what stands in the main part beside an article is not the article's
+        if outer := [e for e in around if e.tag == tag]:
+            best = outer[-1]
+            break
     kept = {id(best)}
     if best.tag not in ("article", "main"):
         enough = max(1.0, SIBLING_SHARE * value[id(best)])

@@ -13,7 +13,8 @@ documents by position mixes the sources at every moment as scheduled.
 
 Defined results: NULL texts and sources of no words are never taken.  NULL is
 a source of its own, behind all others.  Repeated rows count each.  Extra
-columns pass through.
+columns pass through; an added column whose name is taken gets an underscore in
+front.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kasaflow.llm.columns import free_name, set_aside
 from kasaflow.llm.running import add_running_total, block_totals, blocks_for
 
 MAX_REPEATS = 3
@@ -84,7 +86,8 @@ def mix_sources(docs: DataFrame, schedule: Callable[[int], Schedule] = rising_pr
     position.
     """
     spark = docs.sparkSession
-    sized = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    slim, columns = set_aside(docs, "doc_id", "source", "text")
+    sized = (slim.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
                              .cast("bigint"))
              .withColumn("_order", F.xxhash64("doc_id")))
     by_source = (sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
@@ -117,6 +120,6 @@ def mix_sources(docs: DataFrame, schedule: Callable[[int], Schedule] = rising_pr
         F.sequence(F.lit(0), uses.cast("int") - 1),
         lambda k: training_time((k * F.col("source_size") + middle) / F.col("target"), "_pieces")))
     explode = F.explode_outer if keep_untaken else F.explode
-    return (placed.withColumn("position", explode(positions))
-            .select(*docs.columns, "size", "source_size", "target", "position")
-            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))
+    return (placed.withColumn("position", explode(positions)).drop("_rank", "_pieces", "_order", "_before")
+            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+            .select(*columns, *(F.col(c).alias(free_name(docs, c)) for c in ("size", "source_size", "target", "position"))))

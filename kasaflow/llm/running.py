@@ -26,6 +26,22 @@ def block_of(order: Column | str, blocks: int) -> Column:
     return F.least(F.floor(part * blocks), F.lit(blocks - 1)).cast("int")
 
 
+def add_stored_place(docs: DataFrame, name: str) -> DataFrame:
+    """``docs``, as read from files, plus each row's place in their order, from 0 to 1.
+
+    Files count in the order of their paths, as Spark numbers the parts it writes.
+    """
+    rows = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    files = rows.groupBy("_path").agg(F.count(F.lit(1)).alias("n")).orderBy("_path").collect()
+    total, before, starts = sum(f["n"] for f in files), 0, []
+    for f in files:
+        starts.append((f["_path"], before))
+        before += f["n"]
+    starts = docs.sparkSession.createDataFrame(starts, "_path string, _start bigint")
+    return (rows.join(F.broadcast(starts), "_path")
+            .withColumn(name, (F.col("_start") + F.col("_index")) / F.lit(float(max(total, 1)))).select(*docs.columns, name))
+
+
 def block_totals(rows: DataFrame, group: str, order: str, value: str, blocks: int) -> DataFrame:
     """``group``, ``_block``, ``_total`` and the sum ``_earlier`` of the group's earlier blocks."""
     totals = (rows.groupBy(group, block_of(order, blocks).alias("_block"))

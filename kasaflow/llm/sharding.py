@@ -12,7 +12,8 @@ split into as many parts as it needs, by a hash of the document ids.
 
 Defined results: a NULL text has 0 bytes and forms a group with other NULL
 texts.  Every row gets a shard and a slot; repeated rows count each.  Extra
-columns pass through.
+columns pass through; an added column whose name is taken gets an underscore in
+front.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kasaflow.llm.columns import free_name, set_aside
 from kasaflow.llm.running import add_running_total, block_totals, blocks_for
 from kasaflow.session import checkpointed
 
@@ -46,10 +48,17 @@ def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` plus ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard)."""
+def shard_documents(docs: DataFrame, shards: int = SHARDS, order: str | None = None) -> DataFrame:
+    """``docs`` plus ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard).
+
+    Slots follow ``order``, a column of numbers evenly spread from 0 to 1, or
+    else a hash of the ids.
+    """
     spark = docs.sparkSession
-    keyed = (docs.withColumn("_k1", F.xxhash64("text")).withColumn("_k2", F.xxhash64(F.lit(1), "text"))
+    place = F.xxhash64("doc_id") if order is None else ((F.col(order) - 0.5) * 2.0**63 * 1.999).cast("bigint")
+    slim, columns = set_aside(docs.withColumn("_place", place), "doc_id", "text", "_place")
+    columns = [c for c, name in zip(columns, [*docs.columns, "_place"]) if name != "_place"]
+    keyed = (slim.withColumn("_k1", F.xxhash64("text")).withColumn("_k2", F.xxhash64(F.lit(1), "text"))
              .withColumn("_order", F.xxhash64("doc_id")))
     groups = checkpointed(keyed.select("_k1", "_k2", F.coalesce(F.octet_length("text"), F.lit(0)).alias("b"),
                            F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("w"))
@@ -87,9 +96,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                    .withColumn("_one", F.lit(1).cast("bigint"))
                    .drop("_bundle", "_shards", "_shard", "_k2"))
     blocks = blocks_for(n_rows // shards)
-    totals = block_totals(placed_docs.select("shard", "_order", "_one"), "shard", "_order", "_one", blocks)
-    return (add_running_total(placed_docs, totals, "shard", "_order", ["doc_id", "_k1"], "_one", "slot", blocks)
-            .select(*docs.columns, "shard", "slot"))
+    totals = block_totals(placed_docs.select("shard", "_place", "_one"), "shard", "_place", "_one", blocks)
+    return (add_running_total(placed_docs, totals, "shard", "_place", ["doc_id", "_k1"], "_one", "slot", blocks)
+            .select(*columns, *(F.col(c).alias(free_name(docs, c)) for c in ("shard", "slot"))))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
