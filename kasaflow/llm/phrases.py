@@ -29,7 +29,7 @@ from kasaflow.session import checkpointed
 
 MAX_WORDS = 3
 LEAST_COUNT = 10
-SHARDS = 3
+SHARDS = 2
 REPORTED = 2_000
 #: A phrase goes if a longer one has this share of its occurrences.
 COVERED_PERCENT = 50
@@ -49,6 +49,16 @@ _ENDS_WORD = _ENDS_PIECE | (_BYTES == 0x20) | (_BYTES == 0x09)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
 
 
+def _pack(keys: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as their steps, byte by byte, which compresses well."""
+    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: pa.Buffer) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 class Phrases:
     """All phrases of some texts, told apart by language."""
 
@@ -107,7 +117,7 @@ def _frequent_in_a_shard(docs: DataFrame, least: int, shards: int, max_words: in
             used = np.flatnonzero(np.diff(ends))
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(used), shard, np.int32)), pa.array(used.astype(np.int32)),
-                 pa.array([short[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary()),
+                 pa.array([_pack(short[ends[i]:ends[i + 1]]) for i in used], pa.binary()),
                  pa.array([counts[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary())],
                 names=["shard", "part", "keys", "counts"])
 
@@ -122,7 +132,7 @@ def _frequent_in_a_shard(docs: DataFrame, least: int, shards: int, max_words: in
         received: dict[int, dict[int, list[np.ndarray]]] = {}
         for batch in batches:
             for shard, part, keys, counts in zip(*(batch.column(i) for i in range(4))):
-                both = np.frombuffer(keys.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(8)
+                both = _unpack(keys.as_buffer()) << np.uint64(8)
                 both |= np.frombuffer(counts.as_buffer(), np.uint8)
                 received.setdefault(part.as_py(), {}).setdefault(shard.as_py(), []).append(both)
         for part, of_shard in received.items():
