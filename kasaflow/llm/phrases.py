@@ -4,7 +4,8 @@ Phrases of up to three words are mined shard by shard.  A phrase that occurs
 ``least`` times in all occurs at least ``least / shards`` times in one shard,
 so each shard, a fixed number of groups of input partitions, is counted
 completely at that lower support.  What is frequent in any shard is a
-candidate; a second pass counts all candidates exactly over the whole input.
+candidate, unless all shards together hold it too rarely; a second pass counts
+all candidates exactly over the whole input.
 
 Shards are counted by hashes in ranges, each in a task of its own.  Between
 the passes candidates are held as a bit map of ``2 ** MAP_BITS`` bits, however
@@ -59,6 +60,14 @@ def _unpack(packed: pa.Buffer) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
+def _summed(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in rising order and their summed counts; a count stands in the lowest byte of its key."""
+    both = np.sort(both)
+    keys = both >> np.uint64(8)
+    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
+    return keys[new], np.add.reduceat((both & np.uint64(255)).astype(np.int64), new) if len(new) else np.zeros(0, np.int64)
+
+
 class Phrases:
     """All phrases of some texts, told apart by language."""
 
@@ -137,13 +146,13 @@ def _frequent_in_a_shard(docs: DataFrame, least: int, shards: int, max_words: in
                 received.setdefault(part.as_py(), {}).setdefault(shard.as_py(), []).append(both)
         for part, of_shard in received.items():
             marked = np.zeros(2 ** (MAP_BITS - bits), bool)
-            for some in of_shard.values():
-                both = np.sort(np.concatenate(some))
-                some.clear()
-                keys, counts = both >> np.uint64(8), (both & np.uint64(255)).astype(np.int64)
-                new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
-                often = keys[new][np.add.reduceat(counts, new) >= local] if len(new) else keys
-                marked[(often >> np.uint64(32 - MAP_BITS + bits)).astype(np.int64)] = True
+            shard_sums = [_summed(np.concatenate(some)) for some in of_shard.values()]
+            often = np.unique(np.concatenate([keys[counts >= local] for keys, counts in shard_sums]))
+            # All shards are counted completely, so what they hold together can rule a phrase out.
+            keys, counts = _summed(np.concatenate([keys << np.uint64(8) | np.minimum(counts, 255).astype(np.uint64)
+                                                   for keys, counts in shard_sums]))
+            often = often[counts[np.searchsorted(keys, often)] >= min(least, 255)]
+            marked[(often >> np.uint64(32 - MAP_BITS + bits)).astype(np.int64)] = True
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(marked).tobytes()])],
                                              names=["part", "bits"])
 
