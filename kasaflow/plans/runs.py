@@ -297,11 +297,13 @@ def item_rules(spark, folder):
 
 
 def item_recommendations(spark, folder):
-    """Five further items for every customer, with codes and names."""
-    m = model(spark, folder)
-    return (B.recommend_items(B.purchase_counts(m), m["clients"]).join(m["clients"].select("client_id", "client_code"), "client_id")
-            .join(m["items"].select("item_id", "item_code", "item_name"), "item_id")
-            .select("client_code", "rank", "item_code", "item_name", "score"))
+    """Five further items for every customer code, with one name each."""
+    lines = staging(spark, folder)
+    clients, items = B.numbered(lines, "clientcode", "client_id"), B.numbered(lines, "itemcode", "item_id")
+    names = lines.groupBy("itemcode").agg(F.max("itemname").alias("itemname"))
+    return (B.recommend_items(B.purchase_counts(lines, clients, items), clients).join(clients, "client_id")
+            .join(items, "item_id").join(names, "itemcode")
+            .select("clientcode", "rank", "itemcode", "itemname", "score"))
 
 
 # ------------------------------------------------------------ workbook folder
