@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ KEYS_HELD = 2_000_000
 ROWS_SENT = 100_000
 #: Bytes of text whose words and bigrams one task adds up.
 PART_BYTES = 8_000_000
+#: Counting reads all texts this many times, each for an equal share of the keys, so that less is on disk at once.
+COUNT_TURNS = 2
 
 #: What stands before a word counted by itself, and before a text's first word.
 ALONE, START = np.uint64(0), np.uint64(1)
@@ -84,10 +87,11 @@ def _summed(before: np.ndarray, keys: np.ndarray, target: np.ndarray, total: np.
                      np.add.reduceat(total[order], new, dtype=np.int64)])
 
 
-def _counts(docs: DataFrame, parts: int) -> DataFrame:
+def _counts(docs: DataFrame, parts: int, turn: int) -> DataFrame:
     """``before``, ``key``, ``target`` and ``background``: how often each word and bigram occurs in both parts.
 
-    ``docs`` has ``text`` and ``is_target``.  Bigrams that occur less than
+    ``docs`` has ``text`` and ``is_target``.  Only the keys of this ``turn``
+    of ``COUNT_TURNS`` are counted.  Bigrams that occur less than
     ``LEAST_COUNT`` times are left out.  Tasks add up their keys and send them
     as packed arrays to ``parts`` ranges of keys.
     """
@@ -110,7 +114,8 @@ def _counts(docs: DataFrame, parts: int) -> DataFrame:
             flags, at = batch["is_target"].to_numpy(zero_copy_only=False).astype(np.int8), 0
             for texts in chunks(batch["text"]):
                 before, keys, owner = _with_words_before(texts)
-                held.append((before, keys, flags[at + owner]))
+                mine = keys % np.uint64(COUNT_TURNS) == turn
+                held.append((before[mine], keys[mine], flags[at + owner[mine]]))
                 at += len(texts)
                 if sum(len(k) for _, k, _ in held) > KEYS_HELD:
                     yield from packed()
@@ -176,7 +181,8 @@ def fit_models(docs: DataFrame, target_ids: DataFrame, held_share: float = HELD_
               .select("text", F.col("target_id").isNotNull().alias("is_target")))
     both, alone = F.col("target") + F.col("background"), F.col("before") == int(ALONE)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = checkpointed(_counts(marked, max(size // PART_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)))
+    ranges = max(size // PART_BYTES // COUNT_TURNS + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    counts = reduce(DataFrame.union, [checkpointed(_counts(marked, ranges, turn)) for turn in range(COUNT_TURNS)])
 
     words, known = counts.where(alone), both >= LEAST_COUNT
     parts = ("target", "background")
