@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kasaflow.llm import near_duplicates
 from kasaflow.llm.lm_scoring import fit_models, score_documents
 from kasaflow.llm.mixing import area, mix_sources, rising_priority, word_targets
 from kasaflow.llm.near_duplicates import (
@@ -18,7 +19,9 @@ from kasaflow.llm.near_duplicates import (
     drop_duplicates,
     duplicate_groups,
     labelled_windows,
+    pairs_with_shortest,
     rarest_windows,
+    window_parity,
 )
 from kasaflow.llm.running import add_running_total, block_totals
 from kasaflow.llm.sharding import pack, shard_documents
@@ -118,12 +121,31 @@ def test_rows_with_equal_ids_are_dropped_one_by_one(spark):
 def test_documents_meet_others_of_different_groups_only(spark):
     members = spark.createDataFrame([(7, 1, 1, 90), (7, 2, 2, 80), (7, 3, 2, 70), (7, 4, 2, 60), (8, 5, 5, 9), (8, 6, 5, 9)],
                                     "key bigint, a bigint, root bigint, windows bigint")
-    seen = set()
-    for turn in range(12):
-        pairs = set(map(tuple, candidate_pairs(members, turn).collect()))
-        assert (4, 1, 2, 1) in pairs  # the shortest text meets all others
-        seen |= pairs
-    assert seen == {(2, 1, 2, 1), (3, 1, 2, 1), (4, 1, 2, 1)}
+    assert sorted(map(tuple, pairs_with_shortest(members).collect())) == [(1, 4, 1, 2)]
+    members = members.withColumn("parity", F.array_repeat(F.lit(0).cast("bigint"), 8))
+    found = sorted(map(tuple, candidate_pairs(members, 0.0).collect()))
+    assert found == [(2, 1, 2, 1), (3, 1, 2, 1), (4, 1, 2, 1)]
+
+
+def test_all_documents_of_a_frequent_key_meet(spark, monkeypatch):
+    """No pair is left out where a key is shared by many groups, nor where several tasks compare its documents."""
+    members = spark.range(60).select(F.lit(7).cast("bigint").alias("key"), F.col("id").alias("a"), F.floor(F.col("id") / 2).alias("root"),
+                                     F.lit(100).alias("windows"), F.array_repeat(F.lit(0).cast("bigint"), 8).alias("parity"))
+    wanted = [(a, b, a // 2, b // 2) for a in range(60) for b in range(a) if a // 2 != b // 2]
+    for rows in (2_000, 7):
+        monkeypatch.setattr(near_duplicates, "KEY_ROWS", rows)
+        assert sorted(map(tuple, candidate_pairs(members, 0.8).collect())) == wanted
+
+
+def test_parity_never_exceeds_the_windows_that_differ():
+    words = [prose(960, 150) + " " + prose(961 + i, 9 * i) for i in range(12)] + ["", "one", "two"]
+    texts = next(chunks(pa.array(words)))
+    found, first = labelled_windows(texts)
+    whole, bits = [set(w.tolist()) for w in np.split(found, first[1:-1])], window_parity(texts)
+    for i, a in enumerate(whole):
+        for j, b in enumerate(whole):
+            differing = int(np.bitwise_count(bits[i] ^ bits[j]).sum())
+            assert differing <= len(a ^ b) and (differing > 0) == (a != b)
 
 
 def test_texts_alike_only_by_way_of_the_shortest_are_grouped(spark):
