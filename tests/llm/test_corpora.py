@@ -122,7 +122,7 @@ def test_documents_meet_others_of_different_groups_only(spark):
     members = spark.createDataFrame([(7, 1, 1, 90), (7, 2, 2, 80), (7, 3, 2, 70), (7, 4, 2, 60), (8, 5, 5, 9), (8, 6, 5, 9)],
                                     "key bigint, a bigint, root bigint, windows bigint")
     assert sorted(map(tuple, pairs_with_shortest(members).collect())) == [(1, 4, 1, 2)]
-    members = members.withColumn("parity", F.array_repeat(F.lit(0).cast("bigint"), 8))
+    members = members.withColumn("parity", F.array_repeat(F.lit(0).cast("bigint"), near_duplicates.PARITY_NUMBERS))
     found = sorted(map(tuple, candidate_pairs(members, 0.0).collect()))
     assert found == [(2, 1, 2, 1), (3, 1, 2, 1), (4, 1, 2, 1)]
 
@@ -130,7 +130,7 @@ def test_documents_meet_others_of_different_groups_only(spark):
 def test_all_documents_of_a_frequent_key_meet(spark, monkeypatch):
     """No pair is left out where a key is shared by many groups, nor where several tasks compare its documents."""
     members = spark.range(60).select(F.lit(7).cast("bigint").alias("key"), F.col("id").alias("a"), F.floor(F.col("id") / 2).alias("root"),
-                                     F.lit(100).alias("windows"), F.array_repeat(F.lit(0).cast("bigint"), 8).alias("parity"))
+                                     F.lit(100).alias("windows"), F.array_repeat(F.lit(0).cast("bigint"), near_duplicates.PARITY_NUMBERS).alias("parity"))
     wanted = [(a, b, a // 2, b // 2) for a in range(60) for b in range(a) if a // 2 != b // 2]
     for rows in (2_000, 7):
         monkeypatch.setattr(near_duplicates, "KEY_ROWS", rows)

@@ -198,3 +198,13 @@ def test_an_article_inside_the_main_part_stands_alone():
     paragraph = "<p>" + "A long sentence, with commas, that tells the story of the day. " * 3 + "</p>"
     page = f"<body><main><div><ul><li><a href='/x'>Another story</a></li></ul></div><article>{paragraph * 3}</article><div>Buy now</div></main></body>"
     assert extract_text(page) == "\n\n".join(["A long sentence, with commas, that tells the story of the day. " * 3] * 3).replace(". \n", ".\n").strip()
+
+
+def test_every_labelled_document_counts_for_the_quality_model(spark):
+    """One bad document among 21,000 good ones is enough, whichever it is."""
+    last = spark.range(21_000).orderBy(F.xxhash64("id").desc()).first()[0]
+    bad = F.col("doc_id") == last
+    docs = (spark.range(21_000).withColumnRenamed("id", "doc_id")
+            .withColumn("text", F.when(bad, prose(1, 60).replace(" ", " ## ")).otherwise(F.concat(F.lit(prose(1, 60) + " "), "doc_id"))))
+    model = fit_quality_model(docs, docs.select("doc_id", F.when(bad, 0).otherwise(1).alias("quality")))
+    assert [r[0] for r in judge_quality(docs, model).where("NOT quality.kept").collect()] == [last]
