@@ -84,3 +84,13 @@ def test_first_per_key_on_hot_key(spark):
         F.col("id").cast("string").alias("v"))
     got = {r["k"]: r["v"] for r in first_per_key(df, ["k"], ["id"], ["v"]).collect()}
     assert got["hot"] == "49999"
+
+
+def test_first_per_key_reduces_lines_by_hashing(spark):
+    """The lowest rank wins, NULL last, and lines are not sorted before they are reduced."""
+    rows = [("a", 3, "x"), ("a", 1, "z"), ("a", 1, "y"), ("a", None, "b"), ("b", None, "q"), ("b", None, "p"), (None, 2, None), (None, 2, "n")]
+    df = spark.createDataFrame(rows, "k string, id bigint, v string")
+    chosen = first_per_key(df, ["k"], ["id"], ["v"])
+    assert {tuple(r) for r in chosen.collect()} == {("a", "y"), ("b", "p"), (None, "n")}
+    steps = [line for line in chosen._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(" in line]
+    assert "HashAggregate" in steps[-1]
