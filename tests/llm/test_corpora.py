@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kasaflow.llm import near_duplicates
-from kasaflow.llm.lm_scoring import fit_models, score_documents
+from kasaflow.llm.lm_scoring import SCORE_TURNS, HeldGains, fit_models, score_documents
 from kasaflow.llm.mixing import area, mix_sources, rising_priority, word_targets
 from kasaflow.llm.near_duplicates import (
     aligned_similarity,
@@ -26,6 +26,7 @@ from kasaflow.llm.near_duplicates import (
 from kasaflow.llm.running import add_running_total, block_totals
 from kasaflow.llm.sharding import pack, shard_documents
 from kasaflow.llm.text import chunks
+from kasaflow.session import materialize
 
 from made_up import prose
 
@@ -210,6 +211,28 @@ def test_lm_scores_tell_the_target_apart(spark, documents):
     assert score_documents(docs, empty).where("lm.score IS NULL").count() == 0
 
 
+def test_scoring_sends_a_share_of_the_keys_at_a_time():
+    texts = next(chunks(pa.array([prose(1, 300), "amber " * 50])))
+    none_held = HeldGains(np.zeros(2), np.zeros(0, np.uint64), np.zeros((2, 0)))
+    turns = [none_held.split(texts, turn) for turn in range(SCORE_TURNS)]
+    assert all(n_words.tolist() == [300, 50] for n_words, *_ in turns)
+    assert sum(n.sum() for *_, n in turns) == 2 * 350  # each word, alone and after the one before it
+    keys = [keys for *_, keys, _ in turns]
+    assert max(map(len, keys)) < sum(map(len, keys)) / 2
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    stored = materialize(spark.range(1000).repartition(4, "id"))
+    assert shuffle_files() <= before and stored.count() == 1000
+
+
 def test_every_target_document_is_in_the_target_model(spark):
     """Two halves that mirror each other, one of them the target, have opposite scores."""
     docs = spark.range(41_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "amber fjord")
