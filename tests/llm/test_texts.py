@@ -18,7 +18,7 @@ from kasaflow.llm.decontamination import BenchmarkIndex, find_benchmark_text, in
 from kasaflow.llm.decontamination import remove_benchmark_text
 from kasaflow.llm.language_id import fit_language_model, predict_language
 from kasaflow.llm.main_text import extract_text, main_text
-from kasaflow.llm.quality import COUNTS, fit_quality_model, judge_quality, rule_statistics
+from kasaflow.llm.quality import COUNTS, FEATURES, fit_quality_model, judge_quality, rule_statistics
 from kasaflow.llm.text import chunks
 from kasaflow.llm.token_counts import TokenCounter, token_count
 
@@ -208,3 +208,14 @@ def test_every_labelled_document_counts_for_the_quality_model(spark):
             .withColumn("text", F.when(bad, prose(1, 60).replace(" ", " ## ")).otherwise(F.concat(F.lit(prose(1, 60) + " "), "doc_id"))))
     model = fit_quality_model(docs, docs.select("doc_id", F.when(bad, 0).otherwise(1).alias("quality")))
     assert [r[0] for r in judge_quality(docs, model).where("NOT quality.kept").collect()] == [last]
+
+
+def test_every_bad_document_takes_part_in_the_forest(spark):
+    """Bad documents of five kinds, one of each: the trees split by what sets each of them apart."""
+    text = prose(1, 60)
+    # Made up: each text stands for one kind of junk.
+    junk = [text.upper(), text.replace(" ", " ## "), text.replace(" ", "!! "), text.replace(" ", "77777 "), f"{text}\n{text.splitlines()[0]}"]
+    docs = spark.createDataFrame([*enumerate([text] * 60 + junk)], "doc_id bigint, text string")
+    model = fit_quality_model(docs, docs.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("quality")))
+    used = set(model.forest.feature[np.isfinite(model.forest.split)].tolist())
+    assert {FEATURES[i] for i in used} >= {"symbols", "dup_lines", "upper_case", "digits", "marks"}
